@@ -163,7 +163,7 @@ def utc_timestamp(at: _dt.datetime | None = None) -> Column:
     A naive ``at`` is taken to be UTC already.
     """
     if at is None:
-        return F.convert_timezone(F.lit("UTC"), F.localtimestamp())
+        return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
     if at.tzinfo is not None:
         at = at.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     return F.lit(at).cast("timestamp_ntz")

@@ -164,7 +164,8 @@ def score_requests(
     bank = load_model_bank(spark, store)
     r = resolve_requests(requests, models, default)
     status, error = validate_columns(F.col("status"), F.col(features), F.col("input_size"))
-    r = r.select(*keep, "model_name", "labels", features, status.alias("status"), error.alias("error"))
+    extra = [c for c in ("model_name", "labels", features) if c not in keep]
+    r = r.select(*keep, *extra, status.alias("status"), error.alias("error"))
     r = r.withColumn("_score", F.col("status") == 200)
     scored = _logits_stage(r, bank, features, "model_name", "_score")
     ok = F.col("status") == 200
@@ -172,7 +173,7 @@ def score_requests(
     names = ["prediction", "label_name", "confidence", "probabilities"]
     return scored.select(
         *keep,
-        "model_name",
+        *(["model_name"] if "model_name" not in keep else []),
         "status",
         "error",
         *[F.when(ok, c).alias(n) for c, n in zip(cols, names)],
