@@ -95,13 +95,28 @@ def byte_checksum(values: Column | str) -> Column:
 # ---------------------------------------------------------------- score vectors
 
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Without this, an array expression used inside a lambda is re-evaluated
+    for every element, which makes softmax quadratic in the vector length.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def softmax(scores: Column | str) -> Column:
     """exp(x - max x) / sum exp(x - max x) over an array, in double."""
     x = _col(scores)
-    m = F.array_max(x)
-    e = F.transform(x, lambda v: F.exp(v.cast("double") - m))
-    total = F.aggregate(e, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-    return F.transform(e, lambda v: v / total)
+    return _bind(
+        F.array_max(x).cast("double"),
+        lambda m: _bind(
+            F.transform(x, lambda v: F.exp(v.cast("double") - m)),
+            lambda e: _bind(
+                F.aggregate(e, F.lit(0.0).cast("double"), lambda acc, v: acc + v),
+                lambda total: F.transform(e, lambda v: v / total),
+            ),
+        ),
+    )
 
 
 def argmax(values: Column | str) -> Column:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from sceneflow.session import ship_package
+
 OUTPUT_ROWS_PER_BATCH = 64
 
 
@@ -216,4 +218,5 @@ def transform_images(
                         arrays.append(pa.array(vals, type=typ))
                 yield pa.RecordBatch.from_arrays(arrays, names=keep + [n for n, _ in arrow_out])
 
+    ship_package(df.sparkSession)
     return src.mapInArrow(run, schema)

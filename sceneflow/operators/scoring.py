@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from sceneflow.functions import DEFAULT_MODEL, argmax, class_name, confidence, softmax
 from sceneflow.operators import nn
 from sceneflow.sources.model_store import latest_models, model_catalog, output_width
+from sceneflow.session import ship_package
 
 # Upper bound on the parameters shipped to executors in one scoring job
 # (8 bytes each): 64 million doubles, 512 MB.
@@ -106,6 +107,7 @@ def _logits_stage(df: DataFrame, bank, features: str, model: str, enabled: str)
                 arrays.append(pa.array([None if v is None else v.tolist() for v in result], type=pa.list_(pa.float64())))
                 yield pa.RecordBatch.from_arrays(arrays, names=keep + ["logits"])
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, out_schema)
 
 
