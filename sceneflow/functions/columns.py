@@ -195,3 +195,40 @@ def format_timestamp(ts: Column | str) -> Column:
 def resolved_model_name(name: Column | str, default: str = DEFAULT_MODEL) -> Column:
     """A request without a model name uses the default model."""
     return F.coalesce(_col(name), F.lit(default))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the service tables (registered as views by their
+# names) that state what the column helpers compute; the tests compare them.
+
+# The model name of a JSON tag: the string value of key 'model' of an object.
+MODEL_NAME_OF_TAG_SQL = """CASE
+    WHEN NOT json_valid(features) THEN NULL
+    WHEN json_type(features) <> 'OBJECT' THEN NULL
+    WHEN json_type(features, '$.model') = 'VARCHAR' THEN json_extract_string(features, '$.model')
+END"""
+
+PARSE_MODEL_TAG_SQL = f"""
+SELECT features, {MODEL_NAME_OF_TAG_SQL} AS model_name
+FROM (SELECT DISTINCT features FROM predictions)
+"""
+
+FORMAT_TIMESTAMP_SQL = """
+SELECT created_at,
+       CASE WHEN microsecond(created_at) % 1000000 = 0
+            THEN strftime(created_at, '%Y-%m-%d %H:%M:%S')
+            ELSE strftime(created_at, '%Y-%m-%d %H:%M:%S.%f') END AS text
+FROM (SELECT DISTINCT created_at FROM predictions WHERE created_at IS NOT NULL)
+"""
+
+ARGMAX_SQL = """
+SELECT request_id, received_at,
+       CASE WHEN len(features) = 0 THEN NULL
+            ELSE CAST(list_position(features, list_max(features)) - 1 AS INTEGER) END AS idx
+FROM feature_requests WHERE features IS NOT NULL
+"""
+
+CONFIDENCE_SQL = """
+SELECT request_id, received_at, list_max(features) AS conf
+FROM feature_requests WHERE features IS NOT NULL
+"""

@@ -59,3 +59,17 @@ def decode_labels(indices: DataFrame, names: list[str], column: str = "predictio
 
 def names_array(names: list[str]):
     return F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Class names of the logged predictions, from the latest default-model save.
+
+DECODE_LABELS_SQL = """
+WITH m AS (
+    SELECT labels FROM model_store WHERE model_name = 'model_cnn.h5' ORDER BY saved_at DESC LIMIT 1
+)
+SELECT p.prediction,
+       CASE WHEN p.prediction >= 0 AND p.prediction < len(m.labels) THEN m.labels[p.prediction + 1]
+            ELSE CAST(p.prediction AS VARCHAR) END AS label_name
+FROM (SELECT DISTINCT prediction FROM predictions) p CROSS JOIN m
+"""

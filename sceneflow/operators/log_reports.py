@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sceneflow.functions import class_name, format_confidence, format_timestamp
 from sceneflow.operators.labels import names_array
+from sceneflow.sources.prediction_log import READ_PREDICTIONS_SQL
 
 
 def _check_limit(limit: int | None) -> None:
@@ -92,3 +93,22 @@ def prediction_history_report(log: DataFrame, names: list[str], limit: int = 50)
 def daily_model_counts(log: DataFrame) -> DataFrame:
     """Rows per (model, day)."""
     return log.groupBy("model_name", "day").agg(F.count("*").alias("n"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the ``predictions`` table for the whole-log reports.
+
+MODEL_USAGE_SQL = f"""
+SELECT model_name, count(*) AS n, avg(confidence) AS mean_confidence,
+       min(created_at) AS first_at, max(created_at) AS last_at
+FROM ({READ_PREDICTIONS_SQL}) GROUP BY model_name
+"""
+
+DAILY_PREDICTION_COUNTS_SQL = f"""
+SELECT day, prediction, count(*) AS n FROM ({READ_PREDICTIONS_SQL}) GROUP BY day, prediction
+"""
+
+RECENT_PREDICTIONS_SQL = f"""
+SELECT id, prediction, confidence, created_at FROM ({READ_PREDICTIONS_SQL})
+WHERE created_at IS NOT NULL ORDER BY created_at DESC, id DESC LIMIT 50
+"""

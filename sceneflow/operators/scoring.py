@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from sceneflow.functions import DEFAULT_MODEL, argmax, class_name, confidence, softmax
 from sceneflow.operators import nn
-from sceneflow.sources.model_store import latest_models, model_catalog, output_width
+from sceneflow.sources.model_store import LOADED_MODELS_SQL, latest_models, model_catalog, output_width
 from sceneflow.session import ship_package
 
 # Upper bound on the parameters shipped to executors in one scoring job
@@ -198,3 +198,23 @@ def score_with_model(
     return scored.select(
         *keep, "model_name", *[c.alias(n) for c, n in zip(cols, ["prediction", "label_name", "confidence", "probabilities"])]
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over ``feature_requests`` and ``model_store``.
+
+RESOLVE_MODEL_SQL = f"""
+SELECT r.request_id, r.received_at, coalesce(r.model_name, 'model_cnn.h5') AS model_name,
+       CASE WHEN c.model_name IS NULL THEN 503 END AS status
+FROM feature_requests r
+LEFT JOIN (SELECT model_name FROM ({LOADED_MODELS_SQL}) WHERE loaded) c
+  ON c.model_name = coalesce(r.model_name, 'model_cnn.h5')
+"""
+
+VALIDATE_FEATURES_SQL = f"""
+SELECT r.request_id, r.received_at, c.model_name, CAST(len(r.features) AS INTEGER) AS n_values,
+       CASE WHEN r.features IS NULL OR len(r.features) <> c.input_size * c.input_size * 3 THEN 422 ELSE 200 END AS status
+FROM feature_requests r
+JOIN (SELECT model_name, input_size FROM ({LOADED_MODELS_SQL}) WHERE loaded) c
+  ON c.model_name = coalesce(r.model_name, 'model_cnn.h5')
+"""

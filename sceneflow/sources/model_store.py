@@ -182,3 +182,24 @@ def load_store(spark: SparkSession, store_path: str) -> DataFrame:
 def upsert(store: DataFrame, row: DataFrame) -> DataFrame:
     """The store's current state after saving ``row``."""
     return latest_models(typed_store(store).unionByName(typed_store(row)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the ``model_store`` table.
+
+LATEST_MODELS_SQL = """
+SELECT model_name, kind, input_size, layers, labels, weights, meta, saved_at
+FROM (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY saved_at DESC) AS rn FROM model_store)
+WHERE rn = 1
+"""
+
+# Latest saves with ``loaded``: weights present and as many as the layout needs.
+LOADED_MODELS_SQL = f"""
+SELECT *, weights IS NOT NULL AND len(weights) = CASE
+    WHEN kind = 'mlp' THEN list_sum(list_transform(range(1, len(layers)), lambda i: layers[i] * layers[i + 1] + layers[i + 1]))
+    WHEN kind = 'cnn' THEN 896 + 18496
+        + ((((input_size - 2) // 2 - 2) // 2) * (((input_size - 2) // 2 - 2) // 2) * 64 * 64 + 64)
+        + (64 * len(labels) + len(labels))
+    END AS loaded
+FROM ({LATEST_MODELS_SQL})
+"""

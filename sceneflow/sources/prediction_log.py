@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sceneflow.functions import model_tag, parse_model_tag
+from sceneflow.functions.columns import MODEL_NAME_OF_TAG_SQL
 
 # Column layout of a stored log row.
 LOG_SCHEMA = T.StructType(
@@ -164,3 +165,18 @@ def compact_log(spark: SparkSession, source: DataFrame, target: str) -> None:
     folder ``source`` was read from.
     """
     dedupe_log(source).write.mode("overwrite").parquet(target)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the ``predictions`` table that state what the log
+# readers return; the tests compare them with the Spark plans.
+
+DEDUPE_LOG_SQL = """
+SELECT DISTINCT id, features, prediction, confidence, created_at FROM predictions
+"""
+
+READ_PREDICTIONS_SQL = f"""
+SELECT id, {MODEL_NAME_OF_TAG_SQL} AS model_name, prediction, confidence, created_at,
+       CAST(created_at AS DATE) AS day
+FROM ({DEDUPE_LOG_SQL})
+"""
