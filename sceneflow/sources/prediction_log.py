@@ -86,7 +86,15 @@ def load_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_batch(rows: DataFrame, path: str, batch: str) -> None:
+    """Write one batch into its (day, batch) partitions.
+
+    Rows are range-partitioned on (day, id) first, so each task covers a
+    contiguous stretch of days: the batch writes about one file per task plus
+    one per day instead of one per (task, day), and a busy day is still split
+    across tasks by id.
+    """
     out = rows.withColumn("day", F.to_date("created_at")).withColumn("batch", F.lit(batch))
+    out = out.repartitionByRange("day", "id")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
