@@ -9,6 +9,8 @@ grouped count joined onto the full grid.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,12 +47,37 @@ def evaluate(
     store: DataFrame,
     target: str,
     model: str = DEFAULT_MODEL,
+    runs_path: str | None = None,
 ) -> DataFrame:
     """Score the test images once, write the scored rows, the confusion matrix
-    and the metrics row under ``target``, and return the metrics row."""
-    k = int(model_entry(store, model)["k"])
+    and the metrics row under ``target``, and return the metrics row.
+
+    With ``runs_path``, a run row carrying the held-out accuracy and loss is
+    appended to that training-runs table; its run id is a hash of the model
+    name and the evaluation time.
+    """
+    info = model_entry(store, model)
+    k = int(info["k"])
     scored_test_images(spark, images, store, model).write.mode("overwrite").parquet(f"{target}/scored")
     scored = spark.read.parquet(f"{target}/scored")
     MT.confusion_matrix(spark, scored, k).write.mode("overwrite").parquet(f"{target}/confusion_matrix")
     MT.evaluation_row(scored, model).write.mode("overwrite").parquet(f"{target}/metrics")
-    return spark.read.parquet(f"{target}/metrics")
+    metrics = spark.read.parquet(f"{target}/metrics")
+    if runs_path is not None:
+        from sceneflow.operators.history import append_training_runs
+
+        size = int(info["input_size"])
+        at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        row = metrics.select(
+            F.xxhash64(F.lit(model), F.lit(at.isoformat())).alias("run_id"),
+            "model_name",
+            F.lit(size * size * 3).alias("n_features"),
+            F.lit(k).alias("n_classes"),
+            F.lit(None).cast("int").alias("epochs_run"),
+            F.lit(None).cast("double").alias("val_accuracy"),
+            F.col("accuracy").alias("test_accuracy"),
+            F.col("loss").alias("test_loss"),
+            F.lit(at).cast("timestamp_ntz").alias("created_at"),
+        )
+        append_training_runs(spark, row, runs_path)
+    return metrics
