@@ -122,6 +122,10 @@ def confidence_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return R.confidence_quantiles(predictions_job(spark, folder))
 
 
+def confidence_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return R.confidence_drift(predictions_job(spark, folder))
+
+
 def distinct_models_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
     return R.distinct_models_per_day(predictions_job(spark, folder))
 
