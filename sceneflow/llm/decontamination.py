@@ -26,7 +26,20 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(alnum_words(text), lambda w: F.xxhash64(w))
 
 
-def _grams(hashes: Column, size: int) -> Column:
+def _pairs(hashes: Column, step: int) -> Column:
+    """Hash of every element together with the one ``step`` places on."""
+    return F.transform(
+        F.sequence(F.lit(0), F.size(hashes) - step - 1),
+        lambda i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + step)),
+    )
+
+
+def _grams(hashes: Column) -> Column:
+    """Hash of every run of ``GRAM`` = 8 consecutive words, doubled up from single words."""
+    return let(_pairs(hashes, 1), lambda two: let(_pairs(two, 2), lambda four: _pairs(four, 4)))
+
+
+def _runs_of(hashes: Column, size: int) -> Column:
     """Hash of every run of ``size`` consecutive words."""
     return F.transform(
         F.sequence(F.lit(1), F.size(hashes) - size + 1), lambda i: F.xxhash64(F.lit(size), F.slice(hashes, i, size))
@@ -60,12 +73,12 @@ def _winnowed(hashes: Column) -> Column:
 
     def selected(grams: Column) -> Column:
         smallest = F.transform(
-            F.sequence(F.lit(1), F.size(grams) - per_window + 1),
-            lambda i: F.array_min(F.slice(grams, i, per_window)),
+            F.sequence(F.lit(0), F.size(grams) - per_window),
+            lambda i: F.least(*(F.get(grams, i + k) for k in range(per_window))),
         )
         return let(smallest, lambda m: runs(grams, m))
 
-    return F.when(F.size(hashes) >= WINDOW, let(_grams(hashes, GRAM), selected))
+    return F.when(F.size(hashes) >= WINDOW, let(_grams(hashes), selected))
 
 
 def _long_windows(runs: DataFrame, *keys: str) -> DataFrame:
@@ -97,8 +110,8 @@ def _short_runs(rows: DataFrame, lengths: list[int], *keys: str) -> DataFrame:
         F.when(
             F.size("hashes") >= n,
             F.transform(
-                _grams(F.col("hashes"), n),
-                lambda g, i, n=n: F.struct(i.alias("start"), F.lit(n).alias("length"), g.alias("k1")),
+                _runs_of(F.col("hashes"), n),
+                lambda g, i: F.struct(i.alias("start"), F.lit(n).alias("length"), g.alias("k1")),
             ),
         ).otherwise(F.array().cast("array<struct<start:int,length:int,k1:bigint>>"))
         for n in lengths
