@@ -15,6 +15,7 @@ symbol), ``symbols`` and ``rules`` (little-endian unsigned, ``width`` bytes each
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,39 +38,41 @@ FILE_SCHEMA = (
 )
 
 
-def _frequent_pairs(keys: np.ndarray, symbols: int, room: int) -> np.ndarray:
+def _frequent_pairs(keys: np.ndarray, shift: int, symbols: int, room: int) -> np.ndarray:
     """Sorted frequent pairs of which none can overlap: a symbol is either only left or only right."""
     keys = np.sort(keys)
     begins = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, int)
     counts = np.diff(np.append(begins, len(keys)))
     some = np.flatnonzero(counts >= MIN_PAIRS)
-    pairs = keys[begins[some[np.argsort(-counts[some], kind="stable")]]]
     side = bytearray(symbols)
     chosen = []
-    for key, a, b in zip(pairs.tolist(), (pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), strict=True):
+    for key in keys[begins[some[np.argsort(-counts[some], kind="stable")]]].tolist():
+        a, b = key >> shift, key & ((1 << shift) - 1)
         if side[a] != 2 and side[b] != 1:
             side[a], side[b] = 1, 2
             chosen.append(key)
-    return np.sort(np.array(chosen[:room], np.int64))
+    return np.sort(np.array(chosen[:room], keys.dtype))
 
 
 def compress(ids: np.ndarray, end_id: int, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, rules, expansions): symbol ``first + k`` stands for the pair ``rules[k]``.
 
     No symbol reaches past a document, because ``end_id`` never enters a pair.
+    Symbols stay below 2**16 where the vocabulary leaves room, else below 2**32.
     """
-    limit = 1 << 16 if first < 60_000 else 1 << 31
-    seq = ids.astype(np.int64)
+    kind, shift = (np.uint32, 16) if first < 60_000 else (np.uint64, 32)
+    seq = ids.astype(kind)
     rules, sizes = np.empty((0, 2), np.int64), np.ones(first, np.int64)
     while len(seq) > 1:
         a, b = seq[:-1], seq[1:]
-        keys = a << 32 | b
+        keys = a << kind(shift) | b
         usable = (a != end_id) & (b != end_id) & (a != b)
-        chosen = _frequent_pairs(keys[usable], len(sizes), limit - len(sizes))
+        chosen = _frequent_pairs(keys[usable], shift, len(sizes), (1 << shift) - len(sizes))
         if not len(chosen):
             break
+        new = np.stack([chosen >> kind(shift), chosen & kind((1 << shift) - 1)], axis=1).astype(np.int64)
         left, right = np.zeros(len(sizes), bool), np.zeros(len(sizes), bool)
-        left[chosen >> 32], right[chosen & 0xFFFFFFFF] = True, True
+        left[new[:, 0]], right[new[:, 1]] = True, True
         at = np.flatnonzero(left[a] & right[b])
         rule = np.minimum(np.searchsorted(chosen, keys[at]), len(chosen) - 1)
         hit = chosen[rule] == keys[at]
@@ -77,7 +80,6 @@ def compress(ids: np.ndarray, end_id: int, first: int) -> tuple[np.ndarray, np.n
         keep = np.ones(len(seq), bool)
         keep[at + 1] = False
         seq[at] = len(sizes) + rule
-        new = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)
         rules, sizes = np.concatenate([rules, new]), np.concatenate([sizes, sizes[new].sum(axis=1)])
         before, seq = len(seq), seq[keep]
         if before - len(seq) < LEAST_GAIN * before:
@@ -87,21 +89,19 @@ def compress(ids: np.ndarray, end_id: int, first: int) -> tuple[np.ndarray, np.n
 
 def expand(symbols: np.ndarray, rules: np.ndarray, expansions: np.ndarray, first: int, start: int, stop: int) -> np.ndarray:
     """Token ids ``start`` to ``stop`` of a block."""
-    sizes = np.ones(len(symbols), np.int64)
-    new = symbols >= first
-    sizes[new] = expansions[symbols[new] - first]
+    sizes = np.concatenate([np.ones(first, np.int64), expansions])[symbols]
     ends = np.cumsum(sizes)
     lo, hi = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
     offset = start - (int(ends[lo - 1]) if lo else 0)
-    seq = symbols[lo:hi].astype(np.int64)
-    while len(at := np.flatnonzero(seq >= first)):
-        twice = np.ones(len(seq), np.int64)
-        twice[at] = 2
-        pairs = rules[seq[at] - first]
-        place = (np.cumsum(twice) - twice)[at]
-        seq = np.repeat(seq, twice)
-        seq[place], seq[place + 1] = pairs[:, 0], pairs[:, 1]
-    return seq[offset : offset + stop - start]
+    full: list[list[int]] = []
+    for a, b in rules.tolist():
+        full.append(([a] if a < first else full[a - first]) + ([b] if b < first else full[b - first]))
+    table = np.fromiter(chain(range(first), chain.from_iterable(full)), np.uint32)
+    begins = np.concatenate([np.arange(first), first + np.cumsum(expansions, dtype=np.int64) - expansions])
+    some, sizes = begins[symbols[lo:hi]], sizes[lo:hi]
+    ends = np.cumsum(sizes)
+    ids = table[np.repeat(some - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+    return ids[offset : offset + stop - start]
 
 
 def _pack(part: int, block: int, start: int, docs: list[int], ids: list[np.ndarray], end_id: int, first: int) -> dict:
@@ -184,7 +184,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 u = f"<u{row['width']}"
                 symbols, rules = np.frombuffer(row["symbols"], u), np.frombuffer(row["rules"], u).reshape(-1, 2)
                 sizes = np.frombuffer(row["expansions"], "<u4")
-                ids = expand(symbols, rules, sizes, row["vocab"], 0, row["n_ids"]).astype("<u4")
+                ids = expand(symbols, rules, sizes, row["vocab"], 0, row["n_ids"]).astype("<u4", copy=False)
                 ends = np.cumsum([0, *row["lengths"]])
                 yield pa.RecordBatch.from_arrays(
                     [
