@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from sceneflow.llm.pieces import MAX_PIECE, PieceIds, blocks, once_per_process
+from sceneflow.llm.pieces import PieceIds, blocks, byte_letters, once_per_process, signs_after_letters
 from sceneflow.session import ship_package
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -36,13 +37,6 @@ WORDS = regex.compile(
 )
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in vocabulary files."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 @dataclass(frozen=True)
 class Automaton:
     """``state[t]`` after token t, ``arc[t]`` the class of t as next token,
@@ -57,7 +51,7 @@ class Automaton:
 
 def compile_merges(vocab: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int]) -> Automaton:
     """Build the automaton merge by merge."""
-    letters = byte_letters()
+    letters = {letter: b for b, letter in byte_letters().items()}
     n = max([*vocab.values(), *special.values()]) + 1
     state, arc = np.full(n, -1, np.int32), np.full(n, -1, np.int32)
     size = 1 + len({a for a, _ in merges}) + len(merges) // 8
@@ -130,49 +124,60 @@ class Encoder:
     """Encodes texts with an automaton; one per task."""
 
     def __init__(self, automaton: Automaton):
-        self.state, self.arc = automaton.state.tolist(), automaton.arc.tolist()
-        self.rows = [r.tobytes() for r in automaton.allowed]
+        rows = [r.tobytes() for r in automaton.allowed]
+        # Per token: what may follow it, and where others look up whether it may follow them.
+        self.follows = [rows[s] if s >= 0 else b"" for s in automaton.state.tolist()]
+        self.byte, self.bit = (automaton.arc >> 3).tolist(), (1 << (automaton.arc & 7)).tolist()
         self.special = automaton.special
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        # Transitions (node, byte) -> (next node, token that ends there or -1).
-        self.trie: list[dict[int, int]] = [{}]
-        self.token = [-1]
+        # Tokens by their bytes from the last to the first; -1 holds the token.
+        self.ending: dict = {}
         for t, label in enumerate(automaton.labels):
             if automaton.state[t] >= 0:
-                node = 0
-                for b in label:
-                    nxt = self.trie[node].get(b)
-                    if nxt is None:
-                        nxt = self.trie[node][b] = len(self.trie)
-                        self.trie.append({})
-                        self.token.append(-1)
-                    node = nxt
-                self.token[node] = t
-        self.known = PieceIds(lambda words: list(map(self.word, words)))
-
-    def word(self, word: str) -> list[int]:
-        """Token ids of one pre-split word."""
-        if word in self.special:
-            return [self.special[word]]
-        data = word.encode("utf-8", "replace")
-        n = len(data)
-        last, start = [-1] * (n + 1), [0] * (n + 1)
-        trie, token, arc = self.trie, self.token, self.arc
-        for i in range(n):
-            row = self.rows[self.state[last[i]]] if i else None
-            node = 0
-            for j in range(i, n):
-                node = trie[node].get(data[j])
-                if node is None:
+                node = self.ending
+                for b in reversed(label):
+                    node = node.setdefault(b, {})
+                node[-1] = t
+        self.known = PieceIds(self._encode_pieces, word_begins)
+
+    def encode_words(self, words: list[str]) -> dict[str, list[int]]:
+        """Token ids of pre-split words.
+
+        For each prefix of a word the last token of its one accepted sequence is
+        noted. In sorted order a word shares these notes with the one before it
+        as far as their bytes agree.
+        """
+        ending, byte, bit, follows = self.ending, self.byte, self.bit, self.follows
+        encoded: dict[str, list[int]] = {}
+        before, last, start = b"", [-1], [0]
+        for word in sorted(words):
+            if word in self.special:
+                encoded[word] = [self.special[word]]
+                continue
+            data = word.encode("utf-8", "replace")
+            same = 0
+            for x, y in zip(before, data, strict=False):
+                if x != y:
                     break
-                t = token[node]
-                if t >= 0 and last[j + 1] < 0 and (row is None or row[arc[t] >> 3] >> (arc[t] & 7) & 1):
-                    last[j + 1], start[j + 1] = t, i
-        ids = []
-        while n:
-            ids.append(last[n])
-            n = start[n]
-        return ids[::-1]
+                same += 1
+            del last[same + 1 :], start[same + 1 :]
+            for end in range(same, len(data)):
+                node, i = ending, end
+                while True:
+                    node = node[data[i]]
+                    t = node.get(-1)
+                    if t is not None and (i == 0 or follows[last[i]][byte[t]] & bit[t]):
+                        break
+                    i -= 1
+                last.append(t)
+                start.append(i)
+            ids, n = [], len(data)
+            while n:
+                ids.append(last[n])
+                n = start[n]
+            encoded[word] = ids[::-1]
+            before = data
+        return encoded
 
     def pieces(self, text: str) -> list[str]:
         """Words of a text; special tokens in it are words of their own."""
@@ -181,30 +186,51 @@ class Encoder:
             return [w for p in parts if p for w in ([p] if p in self.special else WORDS.findall(p))]
         return WORDS.findall(text)
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        for block in blocks([t or "" for t in texts]):
-            words = [self.pieces(t) for t in block]
-            if max(map(len, block)) > MAX_PIECE and any(len(w) > MAX_PIECE for p in words for w in p):
-                yield from (self._with_long(p) for p in words)
-            else:
-                yield from self.known.ids(words)
-
-    def _with_long(self, words: list[str]) -> np.ndarray:
-        """Very long words are encoded without being remembered."""
-        out, short = [], []
-        for w in words:
-            if len(w) > MAX_PIECE:
-                out += [*self.known.ids([short]), np.array(self.word(w), np.int32)]
-                short = []
-            else:
-                short.append(w)
-        return np.concatenate([*out, *self.known.ids([short])])
+    def _encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
+        split = [self.pieces(piece.decode("utf-8", "replace")) for piece in pieces]
+        known = self.encode_words(list(set(chain.from_iterable(split))))
+        return [known[words[0]] if len(words) == 1 else [t for w in words for t in known[w]] for words in split]
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Token ids of UTF-8 texts."""
+        return self.known.ids(texts)
+
+
+# Bytes that surely begin a character other than white space.
+_VISIBLE = np.zeros(256, bool)
+_VISIBLE[33:127] = True
+_VISIBLE[0xC3:0xF5] = True
+_VISIBLE[[0xE1, 0xE2, 0xE3]] = False  # lead bytes that some Unicode spaces have
+
+
+def word_begins(byte: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Where words surely begin: at a space before a visible character, whose word it
+    joins, at a sign after a letter, and before and after a single line end between
+    visible characters."""
+    begins = (byte == 32) & _VISIBLE[after]
+    begins[1:] |= signs_after_letters(byte)
+    single = (byte[1:] == 10) & (byte[:-1] > 32) & (byte[:-1] < 127) & _VISIBLE[after[1:]]
+    begins[1:] |= single
+    begins[2:] |= single[:-1]
+    return begins
+
+
+def decode_ids(ids: np.ndarray, automaton: Automaton) -> bytes:
+    """Text of token ids, special tokens included; unknown ids raise."""
+    return b"".join(map(automaton.labels.__getitem__, ids.tolist()))
 
 
 def encode_documents(
-    docs: DataFrame, automaton: Automaton, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    automaton: Automaton,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    decode: bool = False,
 ) -> DataFrame:
-    """(id, ids) with the token ids of every whole text; null and empty texts have none."""
+    """(id, ids) with the token ids of every whole text; null and empty texts have none.
+
+    With ``decode`` there is a column ``decoded``, the text that the ids give back.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
     name = uuid.uuid4().hex
@@ -213,26 +239,30 @@ def encode_documents(
         encoder = once_per_process(name, lambda: Encoder(shared.value))
         for batch in batches:
             done = 0
-            for block in blocks([t or "" for t in batch.column(1).to_pylist()], 1 << 22):
-                ids = list(encoder.encode(block))
+            for block in blocks([t or b"" for t in batch.column(1).to_pylist()]):
+                ids = encoder.encode(block)
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(block)), lists], ["id", "ids"])
+                columns = {"id": batch.column(0).slice(done, len(block)), "ids": lists}
+                if decode:
+                    texts = [decode_ids(i, shared.value).decode("utf-8", "replace") for i in ids]
+                    columns["decoded"] = pa.array(texts, pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
                 done += len(block)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    out = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, ids array<int>")
-    return out.withColumnRenamed("id", id_col)
+    schema = f"id {kind}, ids array<int>" + ", decoded string" * decode
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return texts.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def decode_column(encoded: DataFrame, automaton: Automaton, ids_col: str = "ids"):
-    """Text of a column of token ids, special tokens included; unknown ids raise."""
+def decode_documents(encoded: DataFrame, automaton: Automaton, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """(id, text) of stored token ids; null ids give a null text."""
+    ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(automaton)
 
     @pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        label = shared.value.labels.__getitem__
-        for batch in batches:
-            yield pd.Series([b"".join(map(label, ids.tolist())).decode("utf-8", "replace") for ids in batch], dtype=object)
+    def text(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda ids: None if ids is None else decode_ids(ids, shared.value).decode("utf-8", "replace"))
 
-    return decode(F.col(ids_col))
+    return encoded.select(id_col, text(F.col(ids_col)).alias("text"))

@@ -116,23 +116,18 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def encoded_digests(encoded: DataFrame, automaton: bpe_automaton.Automaton) -> DataFrame:
-    """Checksums of the token ids and of the text they decode to."""
-    text = bpe_automaton.decode_column(encoded, automaton)
+def document_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document encoded with byte-level BPE and decoded again."""
+    automaton = bpe_automaton.load_automaton(tokenizer_path(BYTE_TOKENIZER))
+    encoded = bpe_automaton.encode_documents(_table(spark, folder, "documents"), automaton, decode=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(text.cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
-def document_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document encoded with byte-level BPE and decoded again."""
-    automaton = bpe_automaton.load_automaton(tokenizer_path(BYTE_TOKENIZER))
-    return encoded_digests(bpe_automaton.encode_documents(_table(spark, folder, "documents"), automaton), automaton)
-
-
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that many sources repeat."""
     return remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "n_removed", "text")
