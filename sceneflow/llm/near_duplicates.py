@@ -7,9 +7,9 @@ for chance agreement, and what comes near the threshold is confirmed on the
 full sets.
 
 Groups of copies never turn into all their pairs: equal sets collapse to one
-representative, then each document is compared with a few leaders per bucket,
-and only documents of one bucket that are still in different components are
-compared with one another.
+representative, then each document is compared with one leader, and only
+documents of one bucket that are still in different components are compared
+with one another.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ SLOTS = BANDS * ROWS
 WORDS64 = (SLOTS + 63) // 64
 # Five standard errors of the estimate at similarity 0.8.
 SLACK = 0.155
-# Leaders of a bucket: the smallest id in the order of ``id ^ mask``.
-LEADER_MASKS = (0, 0x2545F4914F6CDD1D, 0x1B873593CC9E2D51)
 # Distinct words whose hashes a task remembers.
 WORD_CACHE = 500_000
 
@@ -147,17 +145,6 @@ def estimated_similarity(a: str, b: str) -> Column:
     return 1 - (differ / F.lit(SLOTS)) / F.lit(0.75)
 
 
-def _similar(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) whose estimated similarity comes near the threshold."""
-    x, y = signatures.drop("bands").alias("x"), signatures.drop("bands").alias("y")
-    return (
-        pairs.join(x, F.col("a") == F.col("x.id"))
-        .join(y, F.col("b") == F.col("y.id"))
-        .where(estimated_similarity("x", "y") >= threshold - SLACK)
-        .select("a", "b")
-    )
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs with 100 * intersection >= percent * union on the full sets."""
     x = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
@@ -196,20 +183,30 @@ def near_duplicates(
 
     # Buckets with more than one member; most documents are in none.
     members = distinct.select("id", F.explode("bands").alias("bucket"))
-    leaders = [(F.min(F.col("id").bitwiseXOR(F.lit(m)))).bitwiseXOR(F.lit(m)).alias(f"l{k}") for k, m in enumerate(LEADER_MASKS)]
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), *leaders).where("n > 1").drop("n")
-    shared = saved(members.join(buckets, "bucket"), "shared-buckets")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = saved(members.join(sizes, "bucket"), "shared-buckets")
     candidates = saved(shared.select("id").distinct(), "candidates")
     near = saved(distinct.join(candidates, "id", "left_semi"), "candidate-signatures")
 
-    # Each document against the leaders of its buckets; the smallest near leader of each order is enough.
-    stars = shared.select("id", F.posexplode(F.array(*(f"l{k}" for k in range(len(LEADER_MASKS))))).alias("k", "leader"))
-    stars = stars.where("id != leader").distinct().select(F.col("id").alias("a"), F.col("leader").alias("b"), "k")
-    stars = _similar(stars.select("a", "b").distinct(), near, percent / 100).join(stars, ["a", "b"])
-    stars = saved(
-        stars.groupBy("a", "k").agg(F.min("b").alias("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-        "leader-pairs",
+    # A bucket's leader is the member that shares most buckets with others: in a group
+    # of copies, the text they were made from. Each document is compared with the
+    # leader that it meets most often.
+    hubs = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    leaders = shared.join(hubs, "id").groupBy("bucket").agg(F.max(F.struct("met", "id"))["id"].alias("leader"))
+    stars = (
+        shared.join(leaders, "bucket")
+        .where("id != leader")
+        .groupBy("id", "leader")
+        .agg(F.count("*").alias("n"))
+        .groupBy("id")
+        .agg(F.max(F.struct("n", "leader"))["leader"].alias("leader"))
+        .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"))
+        .distinct()
     )
+    x, y = near.drop("bands").alias("x"), near.drop("bands").alias("y")
+    stars = stars.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
+    close = estimated_similarity("x", "y") >= percent / 100 - SLACK
+    stars = saved(stars.where(close).select("a", "b"), "leader-pairs")
     sets = saved(
         texts.join(candidates.hint("shuffle_hash"), "id", "left_semi").mapInArrow(_shingle_sets(shingle), "id bigint, shingles array<bigint>"),
         "shingle-sets",
@@ -222,20 +219,41 @@ def near_duplicates(
         "id", "bucket", F.coalesce("component_id", "id").alias("component")
     )
     split = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = saved(placed.join(split, "bucket", "left_semi"), "open-buckets")
+    placed = placed.join(split, "bucket", "left_semi").join(near.drop("bands"), "id")
+    placed = saved(placed, "open-buckets")
     x, y = placed.alias("x"), placed.alias("y")
     apart = (
         x.join(
             y,
             (F.col("x.bucket") == F.col("y.bucket"))
             & (F.col("x.id") > F.col("y.id"))
-            & (F.col("x.component") != F.col("y.component")),
+            & (F.col("x.component") != F.col("y.component"))
+            & close,
+        )
+        .select(
+            F.col("x.id").alias("a"),
+            F.col("y.id").alias("b"),
+            F.col("x.component").alias("ca"),
+            F.col("y.component").alias("cb"),
+            estimated_similarity("x", "y").alias("estimate"),
         )
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
-    late = saved(_confirmed(saved(_similar(apart, near, percent / 100), "late-pairs"), sets, percent), "late-links")
+    apart = saved(apart, "pairs-apart")
+    # One link joins two components, so the likeliest partner in each is tried first.
+    first = apart.groupBy("a", "cb").agg(F.max(F.struct("estimate", "b"))["b"].alias("b")).select("a", "b")
+    first = _confirmed(first, sets, percent).join(apart, ["a", "b"]).select("a", "b", "ca", "cb")
+    first = saved(first, "first-links")
+    merged = saved(connected_components(first.select(F.col("ca").alias("a"), F.col("cb").alias("b"))), "merged")
+    ma, mb = (merged.select(F.col("id").alias(c), F.col("component_id").alias(f"m{c}")) for c in ("ca", "cb"))
+    rest = (
+        apart.join(ma, "ca", "left")
+        .join(mb, "cb", "left")
+        .where(F.coalesce("mca", "ca") != F.coalesce("mcb", "cb"))
+        .select("a", "b")
+    )
+    late = saved(_confirmed(rest, sets, percent), "late-links").union(first.select("a", "b"))
     pairs = links.union(late).union(copies.select(F.col("id").alias("a"), F.col("rep").alias("b")))
     components = saved(connected_components(pairs), "components")
     return (
