@@ -181,7 +181,7 @@ def utc_timestamp(at: _dt.datetime | None = None) -> Column:
         return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
     if at.tzinfo is not None:
         at = at.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-    return F.lit(at).cast("timestamp_ntz")
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def format_timestamp(ts: Column | str) -> Column:

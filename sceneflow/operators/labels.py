@@ -42,11 +42,11 @@ def encode_labels(rows: DataFrame, index: DataFrame, on_unseen: str = "error") -
         raise ValueError("on_unseen must be 'error' or 'null'")
     lookup = index.select("label_txt", F.col("label").cast("double").alias("label"))
     if on_unseen == "error":
-        missing = rows.join(lookup, "label_txt", "left_anti").select("label_txt").limit(5).collect()
+        missing = rows.join(lookup, "label_txt", "left_anti").select("label_txt").distinct().limit(5).collect()
         if missing:
             names = sorted({r[0] for r in missing}, key=lambda s: (s is None, s))
             raise UnseenLabelError(f"labels not in the train-fitted index: {names}")
-    return rows.join(lookup, "label_txt", "left")
+    return rows.join(lookup, "label_txt", "left").select(*rows.columns, "label")
 
 
 def decode_labels(indices: DataFrame, names: list[str], column: str = "prediction") -> DataFrame:

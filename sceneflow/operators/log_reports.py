@@ -100,12 +100,12 @@ def confidence_drift(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per (model_name, day): rows, mean confidence and approximate quartiles.
 
     Shows shifts in a model's confidence over time, such as the period when
-    softmax was applied twice and confidence stayed below 0.352187.
+    softmax was applied twice and confidence stayed below 0.352187. Rows
+    without a date form a day of their own, null.
     """
     q = F.percentile_approx("confidence", [0.25, 0.5, 0.75], accuracy)
     return (
-        log.where(F.col("day").isNotNull())
-        .groupBy("model_name", "day")
+        log.groupBy("model_name", "day")
         .agg(F.count("*").alias("n"), F.avg("confidence").alias("mean_confidence"), q.alias("q"))
         .select("model_name", "day", "n", "mean_confidence", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
     )

@@ -77,7 +77,7 @@ def evaluate(
             F.lit(None).cast("double").alias("val_accuracy"),
             F.col("accuracy").alias("test_accuracy"),
             F.col("loss").alias("test_loss"),
-            F.lit(at).cast("timestamp_ntz").alias("created_at"),
+            F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz").alias("created_at"),
         )
         append_training_runs(spark, row, runs_path)
     return metrics

@@ -85,6 +85,9 @@ def score_images(
             F.lit(None).cast("double").alias("confidence"),
             F.lit(None).cast("array<double>").alias("probabilities"),
         )
+    if resample not in (None, "nearest", "bicubic") or alpha not in (None, "black", "drop"):
+        raise ValueError(f"unknown resample {resample!r} or alpha {alpha!r}")
+    # Only what the model's own metadata says may fall back to the default.
     resample = resample or info.get("resample") or "nearest"
     alpha = alpha or info.get("alpha") or "black"
     if resample not in ("nearest", "bicubic"):

@@ -8,6 +8,8 @@ rows. Readers discover the partitions and never depend on file order.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,20 +88,23 @@ def load_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_batch(rows: DataFrame, path: str, batch: str) -> None:
-    """Write one batch into its (day, batch) partitions.
+    """Write one batch into its own folder, by day, replacing all it held before.
+
+    A replayed batch thus leaves no rows behind under days it no longer covers.
 
     Rows are range-partitioned on (day, id) first, so each task covers a
     contiguous stretch of days: the batch writes about one file per task plus
     one per day instead of one per (task, day), and a busy day is still split
     across tasks by id.
     """
-    out = rows.withColumn("day", F.to_date("created_at")).withColumn("batch", F.lit(batch))
-    out = out.repartitionByRange("day", "id")
+    if not re.fullmatch(r"[\w.-]+", batch):
+        raise ValueError(f"batch names hold letters, digits, '_', '.' and '-': {batch!r}")
+    out = rows.withColumn("day", F.to_date("created_at")).repartitionByRange("day", "id")
     (
         out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "batch")
-        .parquet(path)
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("day")
+        .parquet(f"{path.rstrip('/')}/batch={batch}")
     )
 
 
@@ -165,14 +170,13 @@ def append_predictions(
 
 
 def compact_log(spark: SparkSession, source: DataFrame, target: str) -> None:
-    """Write ``source`` with each id once to ``target``, replacing it atomically.
+    """Write ``source`` with each id once as a new log at ``target``.
 
-    The committer publishes the new files only when every task has finished,
-    and a failed job leaves the old contents. Reading and overwriting the same
-    folder in one job is refused by Spark, so ``target`` must differ from the
-    folder ``source`` was read from.
+    ``target`` must be a new folder; readers and writers switch to it when the
+    job has finished. The old log is not touched, so a failed job loses
+    nothing, and later batches can be appended to the new one.
     """
-    dedupe_log(source).write.mode("overwrite").parquet(target)
+    _write_batch(dedupe_log(source), target, "compacted")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -54,4 +54,4 @@ def test_confidence_drift_counts_and_means_per_model_day(spark):
     ]
     log = spark.createDataFrame(rows, "id bigint, model_name string, prediction int, confidence double, created_at timestamp_ntz, day date")
     out = {(r.model_name, r.day): (r.n, round(r.mean_confidence, 9), r.q50) for r in confidence_drift(log).collect()}
-    assert out == {("a", dt.date(2024, 1, 1)): (2, 0.3, 0.2), (None, dt.date(2024, 1, 2)): (1, 0.9, 0.9)}
+    assert out == {("a", dt.date(2024, 1, 1)): (2, 0.3, 0.2), (None, dt.date(2024, 1, 2)): (1, 0.9, 0.9), ("a", None): (1, 0.9, 0.9)}

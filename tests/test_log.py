@@ -47,3 +47,39 @@ def test_missing_log_reads_empty_and_compaction_dedupes(spark, tmp_path):
     target = f"file:{tmp_path}/compact"
     P.compact_log(spark, spark.createDataFrame(rows, P.LOG_SCHEMA), target)
     assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
+def test_replay_on_another_day_adds_no_rows_and_compaction_can_be_appended_to(spark, tmp_path):
+    path = f"file:{tmp_path}/log"
+
+    def scored(day):
+        rows = [("r1", "m", 200, 1, 0.5, day), ("r2", "m", 200, 2, 0.6, day)]
+        kinds = "request_id string, model_name string, status int, prediction int, confidence double, received_at timestamp_ntz"
+        return spark.createDataFrame(rows, kinds)
+
+    P.append_predictions(spark, scored(dt.datetime(2024, 1, 1, 23)), path, "a-0")
+    P.append_predictions(spark, scored(dt.datetime(2024, 1, 1, 23)), path, "b-0")
+    P.append_predictions(spark, scored(dt.datetime(2024, 1, 2, 1)), path, "a-0")
+    assert P.load_log(spark, path).count() == 4
+    P.compact_log(spark, P.load_log(spark, path), f"{path}-2")
+    P.append_predictions(spark, scored(dt.datetime(2024, 1, 3)), f"{path}-2", "a-1")
+    log = P.load_log(spark, f"{path}-2")
+    assert log.count() == 6 and log.select("id").distinct().count() == 6
+
+
+def test_utc_timestamp_does_not_move_with_the_session_zone(spark):
+    from sceneflow.functions.columns import utc_timestamp
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        at = dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc)
+        assert spark.range(1).select(utc_timestamp(at)).first()[0] == dt.datetime(2024, 1, 1, 10)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_streams_have_lasting_names_of_their_own():
+    from sceneflow.streaming.jobs import log_writer
+
+    assert log_writer("/a/x") == log_writer("/a/x/") != log_writer("/a/y")
