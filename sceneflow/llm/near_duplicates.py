@@ -31,8 +31,9 @@ SLOTS = BANDS * ROWS
 WORDS64 = (SLOTS + 63) // 64
 # Five standard errors of the estimate at similarity 0.8.
 SLACK = 0.155
-# Distinct words whose hashes a task remembers.
-WORD_CACHE = 500_000
+# Distinct words whose hashes a task remembers, and rows it works on at once.
+WORD_CACHE = 200_000
+SLICE = 1000
 
 SIGNATURE_SCHEMA = (
     "id bigint, n_shingles bigint, set1 bigint, set2 bigint, "
@@ -41,6 +42,12 @@ SIGNATURE_SCHEMA = (
 )
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE)
+
+
 class _WordHashes(dict):
     """Word bytes to a stable 64-bit hash, filled on first use."""
 
@@ -93,7 +100,7 @@ def _signatures(size: int):
         hashes, (xor, mul) = _WordHashes(), _permutations()
         weights = np.arange(1, ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
         names = [f.split()[0] for f in SIGNATURE_SCHEMA.split(", ")]
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [shingle_set(t, size, hashes) for t in batch.column(1).to_pylist()]
             n = len(sets)
             sums = np.zeros((n, 2), np.uint64)
@@ -122,7 +129,7 @@ def _signatures(size: int):
 def _shingle_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [shingle_set(t, size, hashes).view(np.int64) for t in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int64)
             flat = np.concatenate([np.empty(0, np.int64), *sets])
