@@ -30,6 +30,8 @@ SAMPLE_ROWS = 4000
 SAMPLE_BYTES = 32_768
 # Share of held-back labelled texts that calibration may reject.
 REJECTED_SHARE = 0.001
+# A text is never rejected if its language is this many times likelier than by chance.
+BARELY = 1.5
 # Bytes of text scored at once.
 BLOCK = 1 << 20
 
@@ -146,7 +148,7 @@ def fit(texts: list[str], labels: list[str], seed: int = 5) -> LanguageModel:
     temperature = float(min(fits)[1])
     best = _softmax(logits / temperature).max(axis=1)
     threshold = float(np.quantile(best, REJECTED_SHARE))
-    return LanguageModel(languages, model.weights, bias, temperature, min(threshold, 0.5))
+    return LanguageModel(languages, model.weights, bias, temperature, min(threshold, BARELY / len(languages)))
 
 
 def train_language_model(
