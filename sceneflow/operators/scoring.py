@@ -4,9 +4,10 @@ Requests are resolved against the model catalog with a broadcast join (the
 catalog has one row per model name), validated with plain column expressions,
 and only then handed to Python: one ``mapInArrow`` pass stacks the vectors of
 each model in an Arrow batch into a matrix and runs the forward pass in NumPy.
-The weights travel once per executor as a broadcast variable; their total size
-is checked before they leave the driver. Softmax, argmax, confidence and class
-names are Spark expressions over the returned logits.
+The weights travel once per executor as a broadcast variable. Only models that
+the requests name are loaded, in groups of bounded size with one pass each, so
+the size of the store does not matter. Softmax, argmax, confidence and class names
+are Spark expressions over the returned logits.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from pyspark.sql import types as T
 
 from sceneflow.functions import DEFAULT_MODEL, argmax, class_name, confidence, softmax
 from sceneflow.operators import nn
-from sceneflow.sources.model_store import LOADED_MODELS_SQL, latest_models, model_catalog, output_width
+from sceneflow.sources.model_store import LOADED_MODELS_SQL, latest_models, loaded_models, model_catalog, output_width
 from sceneflow.session import ship_package
 
-# Upper bound on the parameters shipped to executors in one scoring job
-# (8 bytes each): 64 million doubles, 512 MB.
+# Parameters broadcast together (8 bytes each): 64 million doubles, 512 MB. Models
+# beyond it are scored in further passes.
 MAX_BROADCAST_PARAMS = 64_000_000
 
 # Largest catalog that is joined by broadcast; beyond it Spark picks the join.
@@ -49,20 +50,26 @@ def _small(df: DataFrame, limit: int = MAX_BROADCAST_MODELS) -> DataFrame:
     return F.broadcast(df) if n <= limit else df
 
 
-def load_model_bank(spark: SparkSession, store: DataFrame, names: list[str] | None = None):
-    """Broadcast the weights of the loadable models (optionally only ``names``).
+def model_groups(store: DataFrame, names: DataFrame, max_params: int = MAX_BROADCAST_PARAMS) -> list[list[str]]:
+    """The loadable models among ``names`` (column model_name), in groups to broadcast together.
 
-    Raises when the weights together exceed ``MAX_BROADCAST_PARAMS``.
+    A group holds at most ``max_params`` parameters, or one model that is larger.
     """
-    cat = model_catalog(store).where("loaded").select("model_name")
-    m = latest_models(store).join(cat, "model_name", "left_semi")
-    if names is not None:
-        m = m.where(F.col("model_name").isin(*names))
-    total = m.agg(F.sum(F.size("weights"))).first()[0] or 0
-    if total > MAX_BROADCAST_PARAMS:
-        raise ValueError(
-            f"models hold {total} parameters, more than {MAX_BROADCAST_PARAMS} can be broadcast"
-        )
+    wanted = loaded_models(store).join(names, "model_name", "left_semi").select("model_name", F.size("weights").alias("n"))
+    groups: list[list[str]] = []
+    room = 0
+    for r in wanted.orderBy("model_name").collect():
+        if not groups or r["n"] > room:
+            groups.append([])
+            room = max_params
+        groups[-1].append(r["model_name"])
+        room -= r["n"]
+    return groups
+
+
+def load_model_bank(spark: SparkSession, store: DataFrame, names: list[str]):
+    """Broadcast the weights of the loadable models among ``names``."""
+    m = loaded_models(store).where(F.col("model_name").isin(*names))
     bank = {}
     for r in m.select("model_name", "kind", "input_size", "layers", "labels", "weights").collect():
         k = (r["layers"][-1] if r["kind"] == "mlp" else len(r["labels"]))
@@ -156,6 +163,7 @@ def score_requests(
     features: str = "features",
     double_softmax: bool = False,
     default: str = DEFAULT_MODEL,
+    max_params: int = MAX_BROADCAST_PARAMS,
 ) -> DataFrame:
     """Resolve, validate and score; one output row per request row.
 
@@ -163,13 +171,20 @@ def score_requests(
     label_name, confidence, probabilities (null unless status 200).
     """
     models = model_table(store)
-    bank = load_model_bank(spark, store)
+    named = requests.select(F.coalesce("model_name", F.lit(default)).alias("model_name")).distinct()
+    groups = model_groups(store, named, max_params) or [[]]
     r = resolve_requests(requests, models, default)
     status, error = validate_columns(F.col("status"), F.col(features), F.col("input_size"))
     extra = [c for c in ("model_name", "labels", features) if c not in keep]
     r = r.select(*keep, *extra, status.alias("status"), error.alias("error"))
     r = r.withColumn("_score", F.col("status") == 200)
-    scored = _logits_stage(r, bank, features, "model_name", "_score")
+    scored = None
+    for group in groups:
+        mine = F.col("_score") & F.col("model_name").isin(*group)
+        # The first pass also carries the rows that no model scores.
+        rows = r.where(mine) if scored else r.where(mine | ~F.col("_score"))
+        part = _logits_stage(rows, load_model_bank(spark, store, group), features, "model_name", "_score")
+        scored = scored.union(part) if scored else part
     ok = F.col("status") == 200
     cols = score_columns(F.col("logits"), F.col("labels"), double_softmax)
     names = ["prediction", "label_name", "confidence", "probabilities"]

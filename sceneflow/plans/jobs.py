@@ -151,6 +151,10 @@ def model_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     return M.model_catalog(store_of(spark, folder))
 
 
+def save_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return M.save_history(store_of(spark, folder))
+
+
 def model_info_job(spark: SparkSession, folder: str) -> DataFrame:
     return M.model_info(store_of(spark, folder))
 

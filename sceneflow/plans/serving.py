@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sceneflow.functions import DEFAULT_MODEL, utc_timestamp
+from sceneflow.functions import DEFAULT_MODEL, normalize_path, utc_timestamp
 from sceneflow.operators import scoring as S
 from sceneflow.operators.images import decodable
+from sceneflow.operators.labels import names_array
 from sceneflow.operators.pixels import transform_images
 from sceneflow.sources import model_store as M
 from sceneflow.sources import prediction_log as P
@@ -144,3 +145,44 @@ def serve_image_uploads(
     stamp = utc_timestamp(at)
     P.append_predictions(spark, results, log_path, batch, order=("image_id",), created_at=stamp)
     return results
+
+
+def upload_day(image_id: Column | str) -> Column:
+    """Date of the folder right below ``uploads`` (yyyy-mm-dd), null if it is no valid date."""
+    path = F.col(image_id) if isinstance(image_id, str) else image_id
+    return F.nullif(F.regexp_extract(path, r"(?:^|/)uploads/(\d{4}-\d{2}-\d{2})/", 1), F.lit("")).try_cast("date")
+
+
+def upload_prediction_mix(results: DataFrame) -> DataFrame:
+    """Share of each predicted class among the accepted uploads of each upload day.
+
+    ``results`` are those of ``serve_image_uploads``. Uploads without a valid
+    day form a group of their own, null.
+    """
+    counts = (
+        results.where("status = 200")
+        .groupBy(upload_day("image_id").alias("day"), "label_name")
+        .agg(F.count("*").alias("n"))
+    )
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("day")))
+
+
+def upload_accuracy(results: DataFrame, reviews: DataFrame, labels: list[str]) -> DataFrame:
+    """How often the model was right on accepted uploads, per upload day.
+
+    ``reviews`` (review_id, path, label_txt, reviewed_at) hold the labels that
+    people gave; an upload's latest review counts, the greatest id on a tie. A
+    label outside ``labels``, or null, leaves the upload without a truth.
+    """
+    latest = reviews.groupBy(normalize_path("path").alias("image_id")).agg(
+        F.max_by("label_txt", F.struct("reviewed_at", "review_id")).alias("label_txt")
+    )
+    position = F.array_position(names_array(labels), F.col("label_txt")) - 1
+    truth = F.when(position >= 0, position)
+    scored = results.where("status = 200").select("image_id", "prediction").join(latest, "image_id", "left")
+    days = scored.groupBy(upload_day("image_id").alias("day")).agg(
+        F.count("*").alias("n_scored"),
+        F.count(truth).alias("n_reviewed"),
+        F.count_if(truth == F.col("prediction")).alias("n_correct"),
+    )
+    return days.withColumn("accuracy", F.try_divide("n_correct", "n_reviewed"))

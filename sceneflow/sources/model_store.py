@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,6 +118,34 @@ def loaded_models(store: DataFrame) -> DataFrame:
     )
 
 
+def save_history(store: DataFrame) -> DataFrame:
+    """Every save of each exact model name, numbered by time, with when it was replaced.
+
+    ``loaded`` tells whether the weights are as many as the save's own layout
+    needs; it is false where either count is unknown. The weights themselves are
+    dropped before anything is shuffled.
+    """
+    need = expected_params(F.col("kind"), F.col("input_size"), F.col("layers"), F.col("labels"))
+    saves = typed_store(store).select(
+        "model_name",
+        "saved_at",
+        "kind",
+        F.when(F.col("weights").isNotNull(), F.size("weights")).cast("long").alias("n_params"),
+        need.cast("long").alias("n_expected"),
+    ).distinct()
+    by_time = Window.partitionBy("model_name").orderBy("saved_at")
+    return saves.select(
+        "model_name",
+        "saved_at",
+        F.row_number().over(by_time).alias("version"),
+        F.lead("saved_at").over(by_time).alias("replaced_at"),
+        "kind",
+        "n_params",
+        "n_expected",
+        F.coalesce(F.col("n_params") == F.col("n_expected"), F.lit(False)).alias("loaded"),
+    )
+
+
 META_FIELDS = T.StructType(
     [
         T.StructField("kind", T.StringType()),
@@ -193,13 +221,24 @@ FROM (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY saved_at DES
 WHERE rn = 1
 """
 
-# Latest saves with ``loaded``: weights present and as many as the layout needs.
-LOADED_MODELS_SQL = f"""
-SELECT *, weights IS NOT NULL AND len(weights) = CASE
+# Parameters that the layout of a save needs.
+EXPECTED_PARAMS_SQL = """CASE
     WHEN kind = 'mlp' THEN list_sum(list_transform(range(1, len(layers)), lambda i: layers[i] * layers[i + 1] + layers[i + 1]))
     WHEN kind = 'cnn' THEN 896 + 18496
         + ((((input_size - 2) // 2 - 2) // 2) * (((input_size - 2) // 2 - 2) // 2) * 64 * 64 + 64)
         + (64 * len(labels) + len(labels))
-    END AS loaded
+    END"""
+
+# Latest saves with ``loaded``: weights present and as many as the layout needs.
+LOADED_MODELS_SQL = f"""
+SELECT *, weights IS NOT NULL AND len(weights) = {EXPECTED_PARAMS_SQL} AS loaded
 FROM ({LATEST_MODELS_SQL})
 """
+
+SAVE_HISTORY_SQL = f"""
+SELECT model_name, saved_at, CAST(row_number() OVER w AS INTEGER) AS version, lead(saved_at) OVER w AS replaced_at,
+       kind, n_params, n_expected, coalesce(n_params = n_expected, false) AS loaded
+FROM (SELECT DISTINCT model_name, saved_at, kind, len(weights) AS n_params, {EXPECTED_PARAMS_SQL} AS n_expected
+      FROM model_store)
+WINDOW w AS (PARTITION BY model_name ORDER BY saved_at)
+"""
