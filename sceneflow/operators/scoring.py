@@ -23,15 +23,12 @@ from pyspark.sql import types as T
 from sceneflow.functions import DEFAULT_MODEL, argmax, class_name, confidence, softmax
 from sceneflow.operators import nn
 from sceneflow.sources.model_store import LOADED_MODELS_SQL, latest_models, loaded_models, model_catalog, output_width
-from sceneflow.session import ship_package
+from sceneflow.session import broadcast_if_small, ship_package
 
 # Parameters broadcast together (8 bytes each): 64 million doubles, 512 MB. Models
 # beyond it are scored in further passes.
 MAX_BROADCAST_PARAMS = 64_000_000
 
-# Largest catalog that is joined by broadcast; beyond it Spark picks the join.
-MAX_BROADCAST_MODELS = 100_000
-
 SCORED_ROWS_PER_BATCH = 256
 
 
@@ -44,12 +41,6 @@ def model_table(store: DataFrame) -> DataFrame:
     )
 
 
-def _small(df: DataFrame, limit: int = MAX_BROADCAST_MODELS) -> DataFrame:
-    """Hint a broadcast only when the table is proven small."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def model_groups(store: DataFrame, names: DataFrame, max_params: int = MAX_BROADCAST_PARAMS) -> list[list[str]]:
     """The loadable models among ``names`` (column model_name), in groups to broadcast together.
 
@@ -132,7 +123,7 @@ def resolve_requests(requests: DataFrame, models: DataFrame, default: str = DEFA
 
     The match is exact (case, spaces and the empty string count).
     """
-    cat = _small(
+    cat = broadcast_if_small(
         models.where("loaded").select(
             "model_name", "kind", "input_size", "labels", F.lit(True).alias("available")
         )

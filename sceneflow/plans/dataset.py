@@ -1,9 +1,10 @@
 """Dataset preparation: labelled feature tables from train and test image folders.
 
 The label index is fitted on kept train images only and applied to both
-splits. Rows are featurized once and written in one job, partitioned by split,
-so the pixel work runs a single time; the label dictionary and the per-class
-counts are written beside the features. Writes overwrite their target and
+splits. Images are decoded twice: once for a narrow list of what is decodable,
+which the label index and all counts are taken from, and once for the features,
+written in one job and partitioned by split. The label dictionary and the
+per-class counts are written beside the features. Writes overwrite their target and
 leave the committer's ``_SUCCESS`` marker; a failed write raises.
 """
 
@@ -15,11 +16,21 @@ from pyspark.sql import functions as F
 from sceneflow.operators import images as I
 from sceneflow.operators import labels as L
 from sceneflow.operators import splits as SP
-from sceneflow.session import size_for_wide_rows
+from sceneflow.session import broadcast_if_small, new_scratch, size_for_wide_rows
 
 FEATURE_COLUMNS = ["image_id", "split", "label_txt", "label", "features"]
 
 
+def image_list(images: DataFrame) -> DataFrame:
+    """image_id, split, label_txt and valid of every image, written to the shared folder.
+
+    Everything but the features can be worked out from it without decoding again.
+    """
+    path = new_scratch(images.sparkSession, "image-list")
+    images.select("image_id", "split", "label_txt", "valid").write.parquet(path)
+    return images.sparkSession.read.parquet(path)
+
+
 def kept(images: DataFrame, split: str | None = None) -> DataFrame:
     """Listed, decodable images of train and test (or of one split)."""
     rows = I.decodable(images).where(F.col("split").isin(*I.LABELLED_SPLITS))
@@ -39,13 +50,24 @@ def check_labels(images: DataFrame, index: DataFrame, on_unseen: str) -> None:
         L.encode_labels(kept(images).select("label_txt"), index, on_unseen="error")
 
 
-def prepare(images: DataFrame, size: int = 150, on_unseen: str = "error", resample: str = "nearest") -> DataFrame:
-    """One row per kept image: image_id, split, label_txt, label (double), features."""
-    index = label_index(images)
-    check_labels(images, index, on_unseen)
+def prepare(
+    images: DataFrame,
+    size: int = 150,
+    on_unseen: str = "error",
+    resample: str = "nearest",
+    alpha: str = "black",
+    listed: DataFrame | None = None,
+) -> DataFrame:
+    """One row per kept image: image_id, split, label_txt, label (double), features.
+
+    ``listed`` is the ``image_list`` of ``images``, made here if not given.
+    """
+    listed = listed or image_list(images)
+    index = label_index(listed)
+    check_labels(listed, index, on_unseen)
     size_for_wide_rows(images.sparkSession, size * size * 3 * 8)
-    feats = I.featurize(images, size=size, resample=resample, keep=("image_id", "split", "label_txt"))
-    lookup = F.broadcast(index.select("label_txt", F.col("label").cast("double").alias("label")))
+    feats = I.featurize(images, size=size, resample=resample, alpha=alpha, keep=("image_id", "split", "label_txt"))
+    lookup = broadcast_if_small(index.select("label_txt", F.col("label").cast("double").alias("label")))
     return feats.join(lookup, "label_txt", "left").select(*FEATURE_COLUMNS)
 
 
@@ -53,9 +75,10 @@ def validation_split(
     images: DataFrame, fraction: float = 0.2, seed: int = 42, min_class_rows: int = 1
 ) -> DataFrame:
     """Seeded stratified split of kept train images, after dropping small classes."""
-    index = label_index(images)
+    listed = image_list(images)
+    index = label_index(listed)
     small = index.where(F.col("nb_images") < min_class_rows).select("label_txt")
-    train = kept(images, "train").join(small, "label_txt", "left_anti")
+    train = kept(listed, "train").join(small, "label_txt", "left_anti")
     rows = L.encode_labels(train.select("image_id", "label_txt"), index, on_unseen="null")
     return SP.stratified_split(rows.select("image_id", "label"), fraction, seed)
 
@@ -84,7 +107,12 @@ def read_features(spark: SparkSession, target: str, with_features: bool = True)
 
 
 def prepare_and_write(
-    images: DataFrame, target: str, size: int = 150, on_unseen: str = "error"
+    images: DataFrame,
+    target: str,
+    size: int = 150,
+    on_unseen: str = "error",
+    resample: str = "nearest",
+    alpha: str = "black",
 ) -> dict:
     """Prepare, write features, label dictionary and class statistics under ``target``.
 
@@ -92,13 +120,13 @@ def prepare_and_write(
     after decoding (train) and dropped files per split.
     """
     spark = images.sparkSession
-    index = label_index(images)
-    check_labels(images, index, on_unseen)
-    write_features(prepare(images, size=size, on_unseen="null"), f"{target}/features")
+    listed = image_list(images)
+    index = label_index(listed)
+    write_features(prepare(images, size, on_unseen, resample, alpha, listed), f"{target}/features")
     index.coalesce(1).write.mode("overwrite").parquet(f"{target}/labels")
-    stats = I.preprocess_stats(images, "train")
+    stats = I.preprocess_stats(listed, "train")
     stats.coalesce(1).write.mode("overwrite").parquet(f"{target}/class_counts")
-    dropped = I.drop_undecodable_counts(images)
+    dropped = I.drop_undecodable_counts(listed)
     dropped.coalesce(1).write.mode("overwrite").parquet(f"{target}/dropped")
     return {
         "features": f"{target}/features",

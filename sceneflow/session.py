@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,6 +29,11 @@ def new_scratch(spark: SparkSession, what: str) -> str:
     return f"{shared_dir(spark)}/{what}-{uuid.uuid4().hex[:12]}"
 
 
+def broadcast_if_small(df: DataFrame, limit: int = 100_000) -> DataFrame:
+    """Hint a broadcast only when the table is counted to be small; else Spark picks the join."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def size_for_wide_rows(spark: SparkSession, row_bytes: int, budget_bytes: int = 64 << 20) -> None:
     """Cap reader and Arrow batch sizes so a batch of feature rows fits in memory.
 
