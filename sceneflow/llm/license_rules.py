@@ -32,15 +32,15 @@ bsd | bsd | bsd (?:style )?license | bsd
 bsl-1.0 | boost bsl | boost software license(?: {V}1(?: 0)?)? | bsl 1 0
 busl-1.1 | business busl | business source license(?: {V}1 1)? | busl 1 1
 cc0-1.0 | cc0 creative | (?:creative commons (?:zero|cc0)|cc0)(?: 1 0)?(?: universal)?(?: license| public domain dedication)? | cc0 1 0
-cc-by-2.0 | cc creative | (?:creative commons attribution|cc by) {V}2 0(?: generic)? license | cc by 2 0
-cc-by-3.0 | cc creative | (?:creative commons attribution|cc by) {V}3 0(?: unported)? license | cc by 3 0
-cc-by-4.0 | cc creative | (?:creative commons attribution|cc by) {V}4 0(?: international)? license | cc by 4 0
-cc-by-sa-3.0 | cc creative | (?:creative commons attribution share ?alike|cc by sa) {V}3 0(?: unported)? license | cc by sa 3 0
-cc-by-sa-4.0 | cc creative | (?:creative commons attribution share ?alike|cc by sa) {V}4 0(?: international)? license | cc by sa 4 0
-cc-by-nc-4.0 | cc creative | (?:creative commons attribution non ?commercial|cc by nc) {V}4 0(?: international)? license | cc by nc 4 0
-cc-by-nd-4.0 | cc creative | (?:creative commons attribution no ?deriv(?:ative)?s|cc by nd) {V}4 0(?: international)? license | cc by nd 4 0
-cc-by-nc-sa-4.0 | cc creative | (?:creative commons attribution non ?commercial share ?alike|cc by nc sa) {V}4 0(?: international)? license | cc by nc sa 4 0
-cc-by-nc-nd-4.0 | cc creative | (?:creative commons attribution non ?commercial no ?deriv(?:ative)?s|cc by nc nd) {V}4 0(?: international)? license | cc by nc nd 4 0
+cc-by-2.0 | cc creative | (?:creative commons attribution|cc by) {V}2 0(?: generic)?(?: license)? | cc by 2 0
+cc-by-3.0 | cc creative | (?:creative commons attribution|cc by) {V}3 0(?: unported)?(?: license)? | cc by 3 0
+cc-by-4.0 | cc creative | (?:creative commons attribution|cc by) {V}4 0(?: international)?(?: license)? | cc by 4 0
+cc-by-sa-3.0 | cc creative | (?:creative commons attribution share ?alike|cc by sa) {V}3 0(?: unported)?(?: license)? | cc by sa 3 0
+cc-by-sa-4.0 | cc creative | (?:creative commons attribution share ?alike|cc by sa) {V}4 0(?: international)?(?: license)? | cc by sa 4 0
+cc-by-nc-4.0 | cc creative | (?:creative commons attribution non ?commercial|cc by nc) {V}4 0(?: international)?(?: license)? | cc by nc 4 0
+cc-by-nd-4.0 | cc creative | (?:creative commons attribution no ?deriv(?:ative)?s|cc by nd) {V}4 0(?: international)?(?: license)? | cc by nd 4 0
+cc-by-nc-sa-4.0 | cc creative | (?:creative commons attribution non ?commercial share ?alike|cc by nc sa) {V}4 0(?: international)?(?: license)? | cc by nc sa 4 0
+cc-by-nc-nd-4.0 | cc creative | (?:creative commons attribution non ?commercial no ?deriv(?:ative)?s|cc by nc nd) {V}4 0(?: international)?(?: license)? | cc by nc nd 4 0
 cc | creative | creative commons(?: [a-z]+){{0,4}} license | cc by
 cddl-1.0 | common cddl | common development and distribution license(?: {V}1(?: 0)?)? | cddl 1 0
 cddl-1.1 | common cddl | common development and distribution license {V}1 1 | cddl 1 1
@@ -99,10 +99,19 @@ zlib | zlib | zlib(?: libpng)? license | zlib
 zpl-2.1 | zope zpl | zope public license(?: {V}2 1)? | zpl 2 1
 """
 
+GRANTED = "(?:licensed|released|distributed|available|published|provided|covered)"
+TERMS = "(?:the )?(?:terms of )?(?:the )?"
+# Identifiers that first of all name a program or format: "available under Ruby 1.9" is no notice.
+PROGRAMS = "(?:curl|json|openssl|php|postgresql|python|ruby|unicode|vim)"
+
 # Kind of mention: priority, how certain it is, and the rule built from name (n) or identifier (i).
 MENTIONS = {
     "tag": (4, 1.0, r"spdx license identifier {i}"),
-    "notice": (3, 0.95, r"(?:licensed|released|distributed|available|published|provided|covered) (?:under|by) (?:the )?(?:terms of )?(?:the )?{n}"),
+    "notice": (
+        3,
+        0.95,
+        f"{GRANTED} (?:under|by) {TERMS}{{n}}|licensed under {TERMS}{{i}}|{GRANTED} under {TERMS}(?!{PROGRAMS} ){{i}}",
+    ),
     "link": (2, 0.9, r"(?:opensource org|spdx org|gnu org|creativecommons org|apache org) licen[sc]es? {i}"),
     "name": (1, 0.6, r"{n}"),
 }

@@ -21,7 +21,11 @@ from sceneflow.session import ship_package
 PHRASES = {b"mit license": "mit", b"apache license": "apache", b"general public license": "gpl"}
 
 # Every phrase and every rule contains one of these, so most texts need no rule at all.
-SIGNS = (b"licen", b"gpl", b" psl ", b"cc0", b"permission", b"redistribut", b"domain", b"warranty", b"rights")
+SIGNS = (
+    b"licen", b"gpl", b" psl ", b"cc0", b" cc by ", b"creative commons", b"permission", b"redistribut", b"domain",
+    b"warranty", b"rights", b"released under", b"distributed under", b"available under", b"published under",
+    b"provided under", b"covered under",
+)
 
 # Upper-case ASCII letters become lower-case, other ASCII except digits a space.
 _WORDS = bytes(

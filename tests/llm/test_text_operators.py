@@ -194,3 +194,22 @@ def test_licences_keep_the_most_telling_detection(spark):
     assert [[d.label for d in got[i].detections] for i in range(5)] == [["apache-2.0"], ["lgpl-2.1"], [], [], []]
     assert [[(p.label, p.word) for p in got[i].phrases] for i in range(3)] == [[("apache", 3)], [("gpl", 2)], []]
     assert got[0].n_words == 8
+
+
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("Licensed under CC BY-NC 4.0.", "cc-by-nc-4.0"),
+        ("Licensed under Apache 2.0", "apache-2.0"),
+        ("Licensed under MPL 2.0", "mpl-2.0"),
+        ("Released under MIT.", "mit"),
+        ("Available under the terms of the BSD-3-Clause", "bsd-3-clause"),
+        ("Licensed under Creative Commons Attribution 4.0 International", "cc-by-4.0"),
+        ("Licensed under Ruby", "ruby"),
+        ("available under Ruby 1.9", None),
+        ("published by MIT Press", None),
+    ],
+)
+def test_licence_notices_may_give_the_identifier(text, label):
+    _, _, found = license_scan.scan_text(text.encode(), license_scan.rules())
+    assert [(d["label"], d["first_word"], d["certainty"]) for d in found] == ([(label, 0, 0.95)] if label else [])
