@@ -3,7 +3,8 @@
 Rules are regular expressions over a text's lower-cased words joined by single
 spaces, so "Version 2.0" reads ``version 2 0``. Each licence below is written as
 label | keywords | name pattern | identifier pattern; every licence gives one
-rule per kind of mention in ``MENTIONS``. Distinctive sentences of full licence
+rule per kind of mention in ``MENTIONS``. Whatever a pattern matches must contain
+one of the keywords, since other texts skip the rule. Distinctive sentences of full licence
 texts are listed after them.
 """
 
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 V = "(?:v|version )?"
 
 LICENSES = rf"""
-0bsd | 0bsd zero | (?:bsd zero clause|zero clause bsd|0 clause bsd) license | 0bsd
+0bsd | bsd | (?:bsd zero clause|zero clause bsd|0 clause bsd) license | 0bsd
 afl-3.0 | academic afl | academic free license(?: {V}3(?: 0)?)? | afl 3 0
 agpl-3.0 | affero agpl | (?:gnu )?affero general public license(?: {V}3(?: 0)?)? | agpl 3 0(?: only| or later)?
 apache-1.1 | apache | apache (?:software )?license {V}1 1 | apache 1 1
@@ -41,7 +42,7 @@ cc-by-nc-4.0 | cc creative | (?:creative commons attribution non ?commercial|cc
 cc-by-nd-4.0 | cc creative | (?:creative commons attribution no ?deriv(?:ative)?s|cc by nd) {V}4 0(?: international)?(?: license)? | cc by nd 4 0
 cc-by-nc-sa-4.0 | cc creative | (?:creative commons attribution non ?commercial share ?alike|cc by nc sa) {V}4 0(?: international)?(?: license)? | cc by nc sa 4 0
 cc-by-nc-nd-4.0 | cc creative | (?:creative commons attribution non ?commercial no ?deriv(?:ative)?s|cc by nc nd) {V}4 0(?: international)?(?: license)? | cc by nc nd 4 0
-cc | creative | creative commons(?: [a-z]+){{0,4}} license | cc by
+cc | cc creative | creative commons(?: [a-z]+){{0,4}} license | cc by
 cddl-1.0 | common cddl | common development and distribution license(?: {V}1(?: 0)?)? | cddl 1 0
 cddl-1.1 | common cddl | common development and distribution license {V}1 1 | cddl 1 1
 cecill-2.1 | cecill | cecill(?: free software)? license(?: agreement)?(?: {V}2 1)? | cecill 2 1
@@ -52,7 +53,7 @@ ecl-2.0 | educational ecl | educational community license(?: {V}2(?: 0)?)? | ecl
 elastic-2.0 | elastic | elastic license(?: {V}2(?: 0)?)? | elastic 2 0
 epl-1.0 | eclipse epl | eclipse public license {V}1(?: 0)? | epl 1 0
 epl-2.0 | eclipse epl | eclipse public license {V}2(?: 0)? | epl 2 0
-epl | eclipse | eclipse public license | epl
+epl | eclipse epl | eclipse public license | epl
 eupl-1.2 | european eupl | european union public licen[cs]e(?: {V}1 2)? | eupl 1 2
 gfdl-1.3 | documentation gfdl | (?:gnu )?free documentation license(?: {V}1 3)? | gfdl 1 3(?: only| or later)?
 gpl-1.0 | gpl general | (?:gnu )?(?:general public license|gpl) {V}1(?: 0)? | gpl 1 0(?: only| or later)?
@@ -73,13 +74,13 @@ mit-0 | mit attribution | mit no attribution license | mit 0
 mit | mit expat | (?:mit|mit x11|expat) license | mit
 mpl-1.1 | mozilla mpl | mozilla public license {V}1 1 | mpl 1 1
 mpl-2.0 | mozilla mpl | mozilla public license {V}2(?: 0)? | mpl 2 0
-mpl | mozilla | mozilla public license | mpl
-ms-pl | microsoft | microsoft public license | ms pl
-ms-rl | microsoft reciprocal | microsoft reciprocal license | ms rl
+mpl | mozilla mpl | mozilla public license | mpl
+ms-pl | microsoft ms | microsoft public license | ms pl
+ms-rl | microsoft ms | microsoft reciprocal license | ms rl
 mulan-2.0 | mulan mulanpsl | mulan (?:permissive software license|psl)(?: {V}2(?: 0)?)? | mulanpsl 2 0
 ncsa | illinois ncsa | (?:university of illinois ncsa open source|ncsa) license | ncsa
 odbl-1.0 | database odbl | open (?:data commons open )?database license(?: {V}1(?: 0)?)? | odbl 1 0
-ofl-1.1 | sil ofl | (?:sil )?open font license(?: {V}1 1)? | ofl 1 1
+ofl-1.1 | font ofl | (?:sil )?open font license(?: {V}1 1)? | ofl 1 1
 openssl | openssl | openssl license | openssl
 osl-3.0 | osl open | open software license(?: {V}3(?: 0)?)? | osl 3 0
 php-3.01 | php | php license(?: {V}3 01)? | php 3 01
@@ -94,7 +95,7 @@ unlicense | unlicense | (?:the )?unlicense(?: license)? | unlicense
 upl-1.0 | universal upl | universal permissive license(?: {V}1(?: 0)?)? | upl 1 0
 vim | vim | vim license | vim
 w3c | w3c | w3c software(?: notice)?(?: and)? license | w3c
-wtfpl | wtfpl | (?:wtfpl|do what the f[a-z]+ you want to public license) | wtfpl
+wtfpl | wtfpl want | (?:wtfpl|do what the f[a-z]+ you want to public license) | wtfpl
 zlib | zlib | zlib(?: libpng)? license | zlib
 zpl-2.1 | zope zpl | zope public license(?: {V}2 1)? | zpl 2 1
 """

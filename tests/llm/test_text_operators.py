@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+from re import _constants, _parser
 
 import numpy as np
 import pytest
@@ -213,3 +214,49 @@ def test_licences_keep_the_most_telling_detection(spark):
 def test_licence_notices_may_give_the_identifier(text, label):
     _, _, found = license_scan.scan_text(text.encode(), license_scan.rules())
     assert [(d["label"], d["first_word"], d["certainty"]) for d in found] == ([(label, 0, 0.95)] if label else [])
+
+
+def spellings(parsed):
+    """One text per combination of a pattern's alternatives, with and without its optional parts."""
+    texts = [""]
+    for kind, value in parsed:
+        if kind is _constants.LITERAL:
+            parts = [chr(value)]
+        elif kind is _constants.IN:
+            parts = [chr(x if what is _constants.LITERAL else x[0]) for what, x in value]
+        elif kind is _constants.SUBPATTERN:
+            parts = spellings(value[3])
+        elif kind is _constants.BRANCH:
+            parts = [t for branch in value[1] for t in spellings(branch)]
+        elif kind is _constants.MAX_REPEAT:
+            parts = [""] * (value[0] == 0) + spellings(value[2])
+        else:
+            assert kind in (_constants.ASSERT, _constants.ASSERT_NOT)
+            parts = [""]
+        texts = [t + p for t in texts for p in parts]
+    return texts
+
+
+def test_no_licence_rule_is_skipped_on_a_text_that_it_matches():
+    ruleset = license_scan.rules()
+    for rule in ruleset:
+        texts = spellings(_parser.parse(rule.pattern.pattern.decode()))
+        for line in (f" {t} ".encode() for t in texts):
+            assert any(k in line for k in rule.keywords), (rule.label, line)
+            assert any(s in line for s in license_scan.SIGNS), (rule.label, line)
+        assert license_scan.scan_text(texts[0].encode(), ruleset)[2], texts[0]
+
+
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("Open Font License", "ofl-1.1"),
+        ("SPDX-License-Identifier: MS-PL", "ms-pl"),
+        ("SPDX-License-Identifier: MS-RL", "ms-rl"),
+        ("Do What The Fuck You Want To Public License", "wtfpl"),
+        ("WTFPL", "wtfpl"),
+        ("Licensed under CC BY-NC 2.5", "cc"),
+    ],
+)
+def test_licences_are_found_by_any_of_their_names(text, label):
+    assert [d["label"] for d in license_scan.scan_text(text.encode(), license_scan.rules())[2]] == [label]
