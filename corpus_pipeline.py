@@ -37,8 +37,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """Keep one row of each group of near-duplicates: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so of a row that is there
+    twice one stays, and different texts under one id, or without any, are
+    different documents.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, id_col="_row").select("_row", "component_id")
+    groups = saved(groups.join(rows.select("_row", "doc_id"), "_row"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.groupBy("component_id").agg(first.alias("_row"))
+    dropped = saved(groups.join(kept, "_row", "left_anti").select("_row"), "dropped")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

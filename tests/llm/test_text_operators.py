@@ -9,6 +9,7 @@ from re import _constants, _parser
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sceneflow.llm import bpe_automaton, language_id, license_scan, token_files
 from sceneflow.llm.components import connected_components
 from sceneflow.llm.embedding_duplicates import near_vectors
@@ -260,3 +261,11 @@ def test_no_licence_rule_is_skipped_on_a_text_that_it_matches():
 )
 def test_licences_are_found_by_any_of_their_names(text, label):
     assert [d["label"] for d in license_scan.scan_text(text.encode(), license_scan.rules())[2]] == [label]
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(60)) for k in "abc")
+    rows = [(7, a), (7, a), (7, a), (4, a + " end"), (9, b), (9, b), (9, c), (None, c), (None, "no id"), (None, "nor here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(4, a + " end"), (9, b), (9, c), (None, "no id"), (None, "nor here")], key=str)
