@@ -80,8 +80,10 @@ def count_tokens(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
     texts = docs.select(F.col(id_col).alias("id"), digest.alias("digest"), text.cast("binary").alias("text"))
+    # A text that only rows without an id hold has a null id here, too.
+    same = texts["id"].eqNullSafe(misses["id"]) & (texts["digest"] == misses["digest"])
     new = (
-        texts.join(misses.hint("shuffle_hash"), ["id", "digest"], "left_semi")
+        texts.join(misses.hint("shuffle_hash"), same, "left_semi")
         .select("digest", "text")
         .mapInArrow(count, "digest binary, n_tokens bigint")
     )

@@ -269,3 +269,10 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(got, key=str) == sorted([(4, a + " end"), (9, b), (9, c), (None, "no id"), (None, "nor here")], key=str)
+
+
+def test_texts_of_rows_without_an_id_are_counted(spark, tokenizer_dir, tmp_path):
+    docs = spark.createDataFrame([(1, "one text"), (None, "one text"), (None, "another text here")], "doc_id long, text string")
+    counted = count_tokens(docs, os.path.join(tokenizer_dir, "word_bpe_49k.json"), f"file:{tmp_path}/cache")
+    got = {(r.doc_id, r.n_bytes): r.n_tokens for r in counted.collect()}
+    assert got.keys() == {(1, 8), (None, 8), (None, 17)} and got[None, 17] > 0
