@@ -4,7 +4,7 @@ A document is its set of word shingles. Its signature keeps the two lowest bits
 of ``BANDS * ROWS`` minima. Documents that agree on all minima of some band are
 candidates; their similarity is estimated from the bits that differ, corrected
 for chance agreement, and what comes near the threshold is confirmed on the
-full sets.
+full sets, as are all candidates with few shingles.
 
 Groups of copies never turn into all their pairs: equal sets collapse to one
 representative, then each document is compared with one leader, and only
@@ -31,6 +31,9 @@ SLOTS = BANDS * ROWS
 WORDS64 = (SLOTS + 63) // 64
 # Five standard errors of the estimate at similarity 0.8.
 SLACK = 0.155
+# In smaller sets a few shingles fill all slots, and their low bits agree or differ
+# together, so the estimate can be further off.
+FEW_SHINGLES = 40
 # Distinct words whose hashes a task remembers, and rows it works on at once.
 WORD_CACHE = 200_000
 SLICE = 1000
@@ -152,6 +155,13 @@ def estimated_similarity(a: str, b: str) -> Column:
     return 1 - (differ / F.lit(SLOTS)) / F.lit(0.75)
 
 
+def _may_be_linked(a: str, b: str, percent: int) -> Column:
+    """Whether the aliases ``a`` and ``b`` must be compared on their full sets."""
+    x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    sizes_fit = 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    return sizes_fit & ((F.least(x, y) < FEW_SHINGLES) | (estimated_similarity(a, b) >= percent / 100 - SLACK))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs with 100 * intersection >= percent * union on the full sets."""
     x = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
@@ -212,7 +222,7 @@ def near_duplicates(
     )
     x, y = near.drop("bands").alias("x"), near.drop("bands").alias("y")
     stars = stars.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
-    close = estimated_similarity("x", "y") >= percent / 100 - SLACK
+    close = _may_be_linked("x", "y", percent)
     stars = saved(stars.where(close).select("a", "b"), "leader-pairs")
     sets = saved(
         texts.join(candidates.hint("shuffle_hash"), "id", "left_semi").mapInArrow(_shingle_sets(shingle), "id bigint, shingles array<bigint>"),

@@ -276,3 +276,12 @@ def test_texts_of_rows_without_an_id_are_counted(spark, tokenizer_dir, tmp_path)
     counted = count_tokens(docs, os.path.join(tokenizer_dir, "word_bpe_49k.json"), f"file:{tmp_path}/cache")
     got = {(r.doc_id, r.n_bytes): r.n_tokens for r in counted.collect()}
     assert got.keys() == {(1, 8), (None, 8), (None, 17)} and got[None, 17] > 0
+
+
+def test_short_texts_at_the_threshold_are_linked(spark):
+    texts = []
+    for i in range(4000):  # 4 and 5 shingles, 4 of them shared
+        words = [f"{i}-{k}" for k in range(8)]
+        texts += [" ".join(words[:7]), " ".join(words)]
+    found = near_duplicates(frame(spark, texts), percent=80, shingle=4)
+    assert found.where("component_id != doc_id - doc_id % 2").count() == 0
