@@ -16,11 +16,13 @@ from sceneflow.llm import bpe_automaton, token_files
 from sceneflow.llm.decontamination import benchmark_overlap, is_contaminated
 from sceneflow.llm.embedding_duplicates import near_vectors
 from sceneflow.llm.language_id import identify_languages, train_language_model
+from sceneflow.llm.lexical_search import search
 from sceneflow.llm.license_scan import scan_licenses
 from sceneflow.llm.line_dedup import remove_repeated_lines
 from sceneflow.llm.near_duplicates import near_duplicates
 from sceneflow.llm.sharding import assign_slots, shard_documents
 from sceneflow.llm.token_counts import count_tokens
+from sceneflow.llm.url_filters import ALLOW, BLOCK, judge_urls
 from sceneflow.session import new_scratch
 
 N_SHARDS = 8
@@ -28,6 +30,14 @@ CONTEXT_TOKENS = 2048
 END_ID = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+# Hosts and starts of paths that are allowed or blocked whatever the mined rules say.
+HOST_RULES = [
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -148,3 +158,15 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be kept, judged by its URL alone."""
+    rules = spark.createDataFrame(HOST_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    found = search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+    return found.select("item_id", "rank", "doc_id", "score")
