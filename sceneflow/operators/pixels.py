@@ -152,6 +152,15 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
     raise TypeError(dt)
 
 
+def list_array(values: list[np.ndarray | None], kind: pa.DataType) -> pa.ListArray:
+    """One list per value; None gives a null list."""
+    sizes = [0 if v is None else v.size for v in values]
+    missing = np.array([*(v is None for v in values), False])
+    flat = np.concatenate([np.empty(0, kind.value_type.to_pandas_dtype()), *(v for v in values if v is not None)])
+    ends = pa.array(np.cumsum([0, *sizes], dtype=np.int32), mask=missing)
+    return pa.ListArray.from_arrays(ends, pa.array(flat, type=kind.value_type))
+
+
 def transform_images(
     df: DataFrame,
     output: str,
@@ -159,12 +168,13 @@ def transform_images(
     size: int = 150,
     resample: str = "nearest",
     alpha: str = "black",
+    keep_invalid: bool = False,
 ) -> DataFrame:
     """Run the pixel stages on decodable rows and emit ``output``'s columns.
 
     ``keep`` names pass-through columns (string, int or similar scalars).
-    The frame must hold height, width, n_channels and data; rows whose data
-    is null are skipped.
+    The frame must hold height, width, n_channels and data. Rows whose data is
+    null are skipped, or with ``keep_invalid`` get null outputs.
     """
     if output not in _OUTPUTS:
         raise ValueError(f"unknown output {output!r}")
@@ -172,7 +182,7 @@ def transform_images(
         raise ValueError("size must be a positive integer")
     size = int(size)
     raster_cols = [c for c in ("height", "width", "n_channels", "data") if c not in keep]
-    src = df.where("data IS NOT NULL").select(*keep, *raster_cols)
+    src = (df if keep_invalid else df.where("data IS NOT NULL")).select(*keep, *raster_cols)
     keep_fields = [src.schema[c] for c in keep]
     out_fields = _OUTPUTS[output]
     schema = T.StructType(
@@ -188,6 +198,10 @@ def transform_images(
                 hi = min(n, lo + OUTPUT_ROWS_PER_BATCH)
                 results: dict[str, list] = {name: [] for name, _ in arrow_out}
                 for r in range(lo, hi):
+                    if cols["data"][r] is None:
+                        for values in results.values():
+                            values.append(None)
+                        continue
                     img = raster(cols["data"][r], cols["height"][r], cols["width"][r], cols["n_channels"][r])
                     if output == "decoded":
                         results["checksum"].append(weighted_sum(stored_rgba_order(img)))
@@ -209,11 +223,7 @@ def transform_images(
                 for name, typ in arrow_out:
                     vals = results[name]
                     if pa.types.is_list(typ):
-                        flat = np.concatenate(vals) if vals else np.array([], dtype=typ.value_type.to_pandas_dtype())
-                        offsets = np.zeros(len(vals) + 1, dtype=np.int32)
-                        if vals:
-                            offsets[1:] = np.cumsum([v.size for v in vals])
-                        arrays.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, type=typ.value_type)))
+                        arrays.append(list_array(vals, typ))
                     else:
                         arrays.append(pa.array(vals, type=typ))
                 yield pa.RecordBatch.from_arrays(arrays, names=keep + [n for n, _ in arrow_out])

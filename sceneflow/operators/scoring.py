@@ -192,18 +192,17 @@ def score_with_model(
     spark: SparkSession, rows: DataFrame, store: DataFrame, model: str, keep: list[str],
     features: str = "features", double_softmax: bool = False,
 ) -> DataFrame:
-    """Score every row of ``rows`` with one named, loadable model."""
+    """Score every row of ``rows`` with one named, loadable model; null features give null results."""
     bank = load_model_bank(spark, store, [model])
     if model not in bank.value:
         raise ValueError(f"model {model!r} is not available")
     labels = list(model_table(store).where(F.col("model_name") == model).first()["labels"])
-    r = rows.select(*keep, features).withColumn("model_name", F.lit(model)).withColumn("_score", F.lit(True))
+    r = rows.select(*keep, features).withColumn("model_name", F.lit(model)).withColumn("_score", F.col(features).isNotNull())
     scored = _logits_stage(r, bank, features, "model_name", "_score")
     names = F.array(*[F.lit(s) for s in labels]) if labels else F.array().cast("array<string>")
     cols = score_columns(F.col("logits"), names, double_softmax)
-    return scored.select(
-        *keep, "model_name", *[c.alias(n) for c, n in zip(cols, ["prediction", "label_name", "confidence", "probabilities"])]
-    )
+    outputs = zip(cols, ["prediction", "label_name", "confidence", "probabilities"])
+    return scored.select(*keep, "model_name", *[F.when(F.col("logits").isNotNull(), c).alias(n) for c, n in outputs])
 
 
 # ---------------------------------------------------------------- reference SQL

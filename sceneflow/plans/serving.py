@@ -2,8 +2,8 @@
 
 Both jobs write their results table first and append the accepted rows to the
 prediction log from that written table, so the scoring runs once and the log
-agrees with the results row for row. A log append owns one batch id; running
-the same batch again replaces its own rows instead of adding more (see
+agrees with the results row for row. A log append owns one batch name; a batch
+that the log already holds is not logged again (see
 ``sceneflow.sources.prediction_log``). Any failed write raises.
 """
 
@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from sceneflow.functions import DEFAULT_MODEL, normalize_path, utc_timestamp
 from sceneflow.operators import scoring as S
-from sceneflow.operators.images import decodable
 from sceneflow.operators.labels import names_array
 from sceneflow.operators.pixels import transform_images
 from sceneflow.sources import model_store as M
 from sceneflow.sources import prediction_log as P
 
-RESULT_COLUMNS = ["model_name", "status", "error", "prediction", "label_name", "confidence", "probabilities"]
+_RESULT_TYPES = {"prediction": "int", "label_name": "string", "confidence": "double", "probabilities": "array<double>"}
 
 
 def serve_feature_requests(
@@ -66,25 +65,19 @@ def score_images(
     model: str = DEFAULT_MODEL,
     resample: str | None = None,
     alpha: str | None = None,
+    keep: tuple[str, ...] = ("image_id",),
 ) -> DataFrame:
-    """Score decoded images with one model; undecodable files get 422.
+    """Score decoded images with one model in one pass; undecodable files get 422.
 
     ``images`` is a decoded view (image_id, valid, raster columns). The model's
     saved preprocessing (resample, alpha) applies unless given; otherwise
     nearest and black. An unloadable model gives 503 for every row.
     """
     info = _model_settings(store, model)
-    base = images.select("image_id", "valid")
     if info is None or not info["loaded"]:
-        return base.select(
-            "image_id",
-            F.lit(model).alias("model_name"),
-            F.lit(503).alias("status"),
-            F.lit("model not available").alias("error"),
-            F.lit(None).cast("int").alias("prediction"),
-            F.lit(None).cast("string").alias("label_name"),
-            F.lit(None).cast("double").alias("confidence"),
-            F.lit(None).cast("array<double>").alias("probabilities"),
+        nothing = [F.lit(None).cast(kind).alias(name) for name, kind in _RESULT_TYPES.items()]
+        return images.select(
+            *keep, F.lit(model).alias("model_name"), F.lit(503).alias("status"), F.lit("model not available").alias("error"), *nothing
         )
     if resample not in (None, "nearest", "bicubic") or alpha not in (None, "black", "drop"):
         raise ValueError(f"unknown resample {resample!r} or alpha {alpha!r}")
@@ -96,30 +89,16 @@ def score_images(
     if alpha not in ("black", "drop"):
         alpha = "black"
     feats = transform_images(
-        decodable(images), "features", keep=["image_id"], size=int(info["input_size"]),
-        resample=resample, alpha=alpha,
+        images, "features", keep=[*keep, "valid"], size=int(info["input_size"]), resample=resample, alpha=alpha, keep_invalid=True
     )
-    ok = S.score_with_model(spark, feats, store, model, keep=["image_id"]).select(
-        "image_id",
+    scored = S.score_with_model(spark, feats, store, model, keep=[*keep, "valid"])
+    return scored.select(
+        *keep,
         "model_name",
-        F.lit(200).alias("status"),
-        F.lit(None).cast("string").alias("error"),
-        "prediction",
-        "label_name",
-        "confidence",
-        "probabilities",
+        F.when(F.col("valid"), 200).otherwise(422).alias("status"),
+        F.when(~F.col("valid"), "file is not a decodable image").alias("error"),
+        *_RESULT_TYPES,
     )
-    bad = images.where("NOT valid").select(
-        "image_id",
-        F.lit(model).alias("model_name"),
-        F.lit(422).alias("status"),
-        F.lit("file is not a decodable image").alias("error"),
-        F.lit(None).cast("int").alias("prediction"),
-        F.lit(None).cast("string").alias("label_name"),
-        F.lit(None).cast("double").alias("confidence"),
-        F.lit(None).cast("array<double>").alias("probabilities"),
-    )
-    return ok.unionByName(bad)
 
 
 def serve_image_uploads(

@@ -1,14 +1,21 @@
-"""The prediction log: read, append exactly once, and compact.
+"""The prediction log: read, append exactly once by any number of writers, compact.
 
-Layout on disk: a Parquet dataset partitioned by ``day`` and ``batch``. Every
-append owns one ``batch`` value and is written with dynamic partition
-overwrite, so replaying the same batch replaces its own files instead of adding
-rows. Readers discover the partitions and never depend on file order.
+Every append is a batch with a name and a folder of its own, ``batch=<name>``, with one
+folder per day inside. A batch that was written completely is never written again, so a
+replayed batch adds nothing and takes nothing away, and one that broke off is written
+anew. Writers do not wait for one another: each reserves its own range of ids with a
+marker file, without reading the log.
+
+Compaction writes the rows of all complete batches, each id once, as one more batch. A
+single small file then puts it in their place, so readers see either all old batches or
+the new one, and batches that arrive meanwhile stay as they are.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +23,7 @@ from pyspark.sql import types as T
 
 from sceneflow.functions import model_tag, parse_model_tag
 from sceneflow.functions.columns import MODEL_NAME_OF_TAG_SQL
+from sceneflow.sources import shared_files
 
 # Column layout of a stored log row.
 LOG_SCHEMA = T.StructType(
@@ -28,6 +36,14 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+# With the folders a row lies in.
+STORED_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("day", T.DateType()), T.StructField("batch", T.StringType())])
+
+# Ids of a block, as many as monotonically_increasing_id has for one task.
+ID_BLOCK = 1 << 33
+# Rows that one task numbers and sorts.
+ROWS_PER_TASK = 1_000_000
+
 READ_COLUMNS = ["id", "model_name", "prediction", "confidence", "created_at", "day"]
 
 
@@ -43,12 +59,8 @@ def typed_log(df: DataFrame) -> DataFrame:
 
 
 def dedupe_log(log: DataFrame) -> DataFrame:
-    """One row per id. Copies of an id are identical, so any one is kept.
-
-    Plans as a hash aggregate on ``id`` with a map-side partial step; ids are
-    spread evenly, so the shuffle has no hot key.
-    """
-    return typed_log(log).dropDuplicates(["id"])
+    """One row per id. All copies of an id are the same row, so this is a hash aggregate over whole rows."""
+    return typed_log(log).distinct()
 
 
 def with_model_and_day(log: DataFrame) -> DataFrame:
@@ -68,29 +80,37 @@ def read_predictions(log: DataFrame) -> DataFrame:
     return with_model_and_day(dedupe_log(log))
 
 
+def _folder(path: str, *parts: str) -> str:
+    return "/".join([path.rstrip("/"), *parts])
+
+
+def _compactions(spark: SparkSession, path: str) -> list[dict]:
+    """What each finished compaction wrote and replaced; one that is being noted down does not count yet."""
+    folder = _folder(path, "_compactions")
+    notes = (shared_files.read(spark, f"{folder}/{name}") for name in shared_files.names_in(spark, folder))
+    return [json.loads(note) for note in notes if note.endswith("}")]
+
+
 def load_log(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a stored log; a log with no data gives an empty typed frame."""
-    try:
-        df = spark.read.schema(
-            T.StructType(
-                LOG_SCHEMA.fields
-                + [
-                    T.StructField("day", T.DateType()),
-                    T.StructField("batch", T.StringType()),
-                ]
-            )
-        ).parquet(path)
-    except Exception as exc:  # a missing folder is an empty log
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], LOG_SCHEMA)
-        raise
-    return typed_log(df)
+    """All rows of a stored log; a log without data, or none at all, gives an empty typed frame."""
+    if not shared_files.exists(spark, path):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    rows = spark.read.schema(STORED_SCHEMA).parquet(path)
+    done = _compactions(spark, path)
+    replaced = [name for note in done for name in note["replaces"]]
+    if replaced:
+        rows = rows.where(~F.col("batch").isin(replaced))
+    written = F.col("batch").isin([note["batch"] for note in done]) if done else F.lit(False)
+    return typed_log(rows.where(~F.col("batch").startswith("compacted-") | written))
 
 
-def _write_batch(rows: DataFrame, path: str, batch: str) -> None:
-    """Write one batch into its own folder, by day, replacing all it held before.
+def has_batch(spark: SparkSession, path: str, batch: str) -> bool:
+    """Whether the log holds the batch completely."""
+    return shared_files.exists(spark, _folder(path, f"batch={batch}", "_SUCCESS"))
 
-    A replayed batch thus leaves no rows behind under days it no longer covers.
+
+def _write_batch(rows: DataFrame, path: str, batch: str) -> None:
+    """Write one batch into its own folder, by day, replacing what a broken-off attempt left there.
 
     Rows are range-partitioned on (day, id) first, so each task covers a
     contiguous stretch of days: the batch writes about one file per task plus
@@ -104,38 +124,50 @@ def _write_batch(rows: DataFrame, path: str, batch: str) -> None:
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("day")
-        .parquet(f"{path.rstrip('/')}/batch={batch}")
+        .parquet(_folder(path, f"batch={batch}"))
     )
 
 
 def seed_log(log: DataFrame, path: str, batch: str = "initial") -> None:
-    """Store an existing log (for instance an export) as the first batch."""
-    _write_batch(typed_log(log), path, batch)
+    """Store an existing log (for instance an export) as the first batch, and keep its ids from being given again."""
+    rows = typed_log(log)
+    _write_batch(rows, path, batch)
+    last = rows.agg(F.max("id")).first()[0]
+    shared_files.create(rows.sparkSession, _folder(path, "_id_blocks", f"{max(last or 0, 0) // ID_BLOCK:012d}"))
 
 
-def max_log_id(spark: SparkSession, path: str, exclude_batch: str | None = None) -> int:
-    """Largest id in the stored log, optionally ignoring one batch's rows."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return 0
-        raise
-    if exclude_batch is not None:
-        df = df.where(F.col("batch") != F.lit(exclude_batch))
-    value = df.agg(F.max("id")).first()[0]
-    return int(value) if value is not None else 0
+def max_log_id(spark: SparkSession, path: str) -> int:
+    """Largest id in the stored log, 0 if it has none."""
+    return load_log(spark, path).agg(F.max("id")).first()[0] or 0
 
 
-def assign_log_ids(rows: DataFrame, start: int, order: list[str]) -> DataFrame:
+def reserve_ids(spark: SparkSession, path: str, blocks: int = 1) -> int:
+    """First id of ``blocks`` successive blocks above all ids given so far, for this caller alone.
+
+    A marker file stands for each block that was given away. Only a log that was
+    written without such files is searched for its largest id, once. Blocks that a
+    caller does not use leave a gap.
+    """
+    folder = _folder(path, "_id_blocks")
+    while True:
+        taken = shared_files.names_in(spark, folder)
+        first = int(taken[-1]) + 1 if taken else -(-max_log_id(spark, path) // ID_BLOCK)
+        if all(shared_files.create(spark, f"{folder}/{first + i:012d}") for i in range(blocks)):
+            return first * ID_BLOCK + 1
+
+
+def assign_log_ids(rows: DataFrame, start: int, order: list[str], tasks: int | None = None) -> DataFrame:
     """Distinct ids >= start, non-decreasing in ``order``; gaps allowed.
 
     Rows are range-partitioned on the ordering columns and sorted inside each
     partition, so ``monotonically_increasing_id`` (partition index in the high
     bits, row position in the low bits) follows the global order without a
-    single-partition sort. Recomputing a lost partition gives the same ids.
+    single-partition sort. Recomputing a lost partition gives the same ids. With
+    ``tasks``, the ids lie within as many blocks of ``ID_BLOCK``.
     """
-    ordered = rows.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
+    keys = [F.col(c) for c in order]
+    ranges = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
+    ordered = ranges.sortWithinPartitions(*order)
     return ordered.withColumn("id", F.monotonically_increasing_id() + F.lit(int(start)))
 
 
@@ -147,36 +179,50 @@ def append_predictions(
     order: tuple[str, ...] = ("received_at", "request_id"),
     created_at: Column | str = "received_at",
 ) -> DataFrame:
-    """Append the status-200 rows of ``scored`` to the log at ``path``.
+    """Append the status-200 rows of ``scored`` to the log at ``path`` as one batch.
 
-    The batch's id range starts above every id written by other batches, so a
-    replay of ``batch`` computes the same ids and overwrites its own files:
-    the log gains no rows. A failed write raises, so the job can be retried.
-    Returns the rows as written.
+    ``scored`` is read twice, so it should be a written table. A batch that the log
+    already holds is left as it is. A failed write raises, so the job can be retried.
+    Returns the batch as stored.
     """
-    accepted = scored.where(F.col("status") == 200)
-    start = max_log_id(spark, path, exclude_batch=batch) + 1
-    with_ids = assign_log_ids(accepted, start, list(order))
-    ts = F.col(created_at) if isinstance(created_at, str) else created_at
-    rows = with_ids.select(
-        F.col("id"),
-        model_tag("model_name").alias("features"),
-        F.col("prediction").cast("int").alias("prediction"),
-        F.col("confidence").cast("double").alias("confidence"),
-        ts.cast("timestamp_ntz").alias("created_at"),
-    )
-    _write_batch(rows, path, batch)
-    return rows
-
-
-def compact_log(spark: SparkSession, source: DataFrame, target: str) -> None:
-    """Write ``source`` with each id once as a new log at ``target``.
-
-    ``target`` must be a new folder; readers and writers switch to it when the
-    job has finished. The old log is not touched, so a failed job loses
-    nothing, and later batches can be appended to the new one.
+    if not has_batch(spark, path, batch):
+        accepted = scored.where(F.col("status") == 200)
+        tasks = accepted.count() // ROWS_PER_TASK + 1
+        with_ids = assign_log_ids(accepted, reserve_ids(spark, path, tasks), list(order), tasks)
+        ts = F.col(created_at) if isinstance(created_at, str) else created_at
+        rows = with_ids.select(
+            F.col("id"),
+            model_tag("model_name").alias("features"),
+            F.col("prediction").cast("int").alias("prediction"),
+            F.col("confidence").cast("double").alias("confidence"),
+            ts.cast("timestamp_ntz").alias("created_at"),
+        )
+        _write_batch(rows, path, batch)
+    return typed_log(spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("batch") == batch))
+
+
+def compact_log(spark: SparkSession, path: str) -> None:
+    """Put one batch that holds each id once in place of all complete batches of the log.
+
+    Nothing is deleted; the folders of replaced batches can be removed once no job
+    reads them any more. Of two compactions at the same time the second one to finish
+    fails and changes nothing.
     """
-    _write_batch(dedupe_log(source), target, "compacted")
+    done = _compactions(spark, path)
+    replaced = {name for note in done for name in note["replaces"]}
+    finished = {note["batch"] for note in done}
+    named = [name.removeprefix("batch=") for name in shared_files.names_in(spark, path) if name.startswith("batch=")]
+    sources = [
+        name
+        for name in named
+        if name not in replaced and (name in finished or not name.startswith("compacted-")) and has_batch(spark, path, name)
+    ]
+    target = f"compacted-{uuid.uuid4().hex[:12]}"
+    rows = spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("batch").isin(sources))
+    _write_batch(dedupe_log(rows), path, target)
+    note = json.dumps({"replaces": sources, "batch": target})
+    if not shared_files.create(spark, _folder(path, "_compactions", f"{len(done):08d}"), note):
+        raise RuntimeError("another compaction of this log has finished first")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,7 +1,9 @@
 """Prediction log appends: ids, retry safety and compaction."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from sceneflow.sources import prediction_log as P
@@ -44,9 +46,11 @@ def test_append_is_retry_safe_and_ids_follow_arrival(spark, tmp_path):
 def test_missing_log_reads_empty_and_compaction_dedupes(spark, tmp_path):
     assert P.load_log(spark, f"file:{tmp_path}/none").count() == 0
     rows = [(1, "{}", 0, 0.1, None), (1, "{}", 0, 0.1, None), (2, None, 1, 0.2, dt.datetime(2024, 1, 1))]
-    target = f"file:{tmp_path}/compact"
-    P.compact_log(spark, spark.createDataFrame(rows, P.LOG_SCHEMA), target)
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 2]
+    path = f"file:{tmp_path}/log"
+    P.seed_log(spark.createDataFrame(rows, P.LOG_SCHEMA), path)
+    for _ in range(2):
+        P.compact_log(spark, path)
+        assert sorted(r.id for r in P.load_log(spark, path).collect()) == [1, 2]
 
 
 def test_replay_on_another_day_adds_no_rows_and_compaction_can_be_appended_to(spark, tmp_path):
@@ -61,9 +65,11 @@ def test_replay_on_another_day_adds_no_rows_and_compaction_can_be_appended_to(sp
     P.append_predictions(spark, scored(dt.datetime(2024, 1, 1, 23)), path, "b-0")
     P.append_predictions(spark, scored(dt.datetime(2024, 1, 2, 1)), path, "a-0")
     assert P.load_log(spark, path).count() == 4
-    P.compact_log(spark, P.load_log(spark, path), f"{path}-2")
-    P.append_predictions(spark, scored(dt.datetime(2024, 1, 3)), f"{path}-2", "a-1")
-    log = P.load_log(spark, f"{path}-2")
+    P.compact_log(spark, path)
+    assert P.load_log(spark, path).count() == 4
+    P.append_predictions(spark, scored(dt.datetime(2024, 1, 3)), path, "a-0")
+    P.append_predictions(spark, scored(dt.datetime(2024, 1, 3)), path, "a-1")
+    log = P.load_log(spark, path)
     assert log.count() == 6 and log.select("id").distinct().count() == 6
 
 
@@ -83,3 +89,52 @@ def test_streams_have_lasting_names_of_their_own():
     from sceneflow.streaming.jobs import log_writer
 
     assert log_writer("/a/x") == log_writer("/a/x/") != log_writer("/a/y")
+
+
+def test_a_first_batch_without_accepted_rows_does_no_harm(spark, tmp_path):
+    path = f"file:{tmp_path}/log"
+    assert P.append_predictions(spark, _scored(spark, 10, status=503).where("status != 200"), path, "quiet").count() == 0
+    assert P.load_log(spark, path).count() == 0
+    assert P.append_predictions(spark, _scored(spark, 10), path, "next").count() == 8
+    assert P.load_log(spark, path).count() == 8
+
+
+def test_writers_at_the_same_time_get_ids_of_their_own(spark, tmp_path):
+    path = f"file:{tmp_path}/log"
+    old = spark.createDataFrame([(P.ID_BLOCK + 5, "{}", 1, 0.3, None)], P.LOG_SCHEMA)
+    old.write.parquet(f"{path}/batch=old/day=__HIVE_DEFAULT_PARTITION__")  # written without marker files
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda i: P.append_predictions(spark, _scored(spark, 20), path, f"w{i}"), range(6)))
+    ids = [r.id for r in P.load_log(spark, path).collect()]
+    assert len(ids) == len(set(ids)) == 6 * 16 + 1 and min(ids) == P.ID_BLOCK + 5
+
+
+def test_an_append_does_not_read_old_rows(spark, tmp_path, monkeypatch):
+    path = f"file:{tmp_path}/log"
+    P.seed_log(spark.createDataFrame([(7, "{}", 1, 0.3, None)], P.LOG_SCHEMA), path)
+    monkeypatch.setattr(P, "max_log_id", lambda *_: pytest.fail("read the log"))
+    assert P.append_predictions(spark, _scored(spark, 5), path, "b").agg(F.min("id")).first()[0] > 7
+
+
+def test_a_batch_that_broke_off_is_written_anew(spark, tmp_path):
+    path = f"file:{tmp_path}/log"
+    P.append_predictions(spark, _scored(spark, 20), path, "b")
+    (tmp_path / "log/batch=b/_SUCCESS").unlink()
+    P.append_predictions(spark, _scored(spark, 10), path, "b")
+    assert P.load_log(spark, path).count() == 8
+
+
+def test_of_two_compactions_only_one_counts(spark, tmp_path, monkeypatch):
+    path = f"file:{tmp_path}/log"
+    P.seed_log(spark.createDataFrame([(1, "{}", 1, 0.3, None)] * 3, P.LOG_SCHEMA), path)
+    write = P._write_batch
+
+    def interrupted(*args):
+        monkeypatch.setattr(P, "_write_batch", write)
+        P.compact_log(spark, path)
+        write(*args)
+
+    monkeypatch.setattr(P, "_write_batch", interrupted)
+    with pytest.raises(RuntimeError, match="another compaction"):
+        P.compact_log(spark, path)
+    assert P.load_log(spark, path).count() == 1
