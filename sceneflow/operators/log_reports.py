@@ -1,7 +1,8 @@
 """Reports over the prediction log (the output of ``read_predictions``).
 
-All of them are single aggregations or a top-k; Spark plans the top-k as a
-per-partition ``TakeOrderedAndProject`` so the log is never globally sorted.
+Whole-log reports are single aggregations. The reports on the latest rows take a log in
+which rows may be repeated: each task keeps its latest few, so neither a sort nor a
+shuffle of the log is needed.
 """
 
 from __future__ import annotations
@@ -20,19 +21,26 @@ def _check_limit(limit: int | None) -> None:
 
 
 def recent_predictions(log: DataFrame, limit: int = 50) -> DataFrame:
-    """The latest ``limit`` rows with a time, newest first (ties: larger id first)."""
+    """The latest ``limit`` rows with a time, newest first (ties: larger id first).
+
+    Rows that are repeated count once. Copies lie next to one another in this order,
+    so more rows are taken until enough different ones are among them.
+    """
     _check_limit(limit)
-    return (
-        log.where(F.col("created_at").isNotNull())
-        .orderBy(F.desc("created_at"), F.desc("id"))
-        .limit(int(limit))
-        .select("id", "prediction", "confidence", "created_at")
-    )
+    newest = [F.desc("created_at"), F.desc("id")]
+    rows = log.where(F.col("created_at").isNotNull()).select("id", "prediction", "confidence", "created_at")
+    taken = 2 * int(limit)
+    while True:
+        latest = rows.orderBy(*newest).limit(taken)
+        n_rows, n_ids = latest.agg(F.count("*"), F.count_distinct("id")).first()
+        if n_ids >= limit or n_rows < taken:
+            return latest.distinct().orderBy(*newest).limit(int(limit))
+        taken *= 2
 
 
 def prediction_histogram(log: DataFrame, names: list[str], limit: int | None = 50) -> DataFrame:
-    """Predictions per class name among the latest ``limit`` rows (None: all)."""
-    rows = log if limit is None else recent_predictions(log, limit)
+    """Predictions per class name among the latest ``limit`` rows (None: all); repeated rows count once."""
+    rows = log.distinct() if limit is None else recent_predictions(log, limit)
     classe = class_name(F.col("prediction"), names_array(names))
     return rows.groupBy(classe.alias("classe")).agg(F.count("*").alias("n"))
 

@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from sceneflow.functions import DEFAULT_MODEL, argmax, class_name, confidence, softmax
 from sceneflow.operators import nn
-from sceneflow.sources.model_store import LOADED_MODELS_SQL, latest_models, loaded_models, model_catalog, output_width
+from sceneflow.operators.pixels import raster, resize, to_rgb
+from sceneflow.sources.model_store import LOADED_MODELS_SQL, current_models, loaded_models
 from sceneflow.session import broadcast_if_small, ship_package
 
 # Parameters broadcast together (8 bytes each): 64 million doubles, 512 MB. Models
@@ -30,15 +31,12 @@ from sceneflow.session import broadcast_if_small, ship_package
 MAX_BROADCAST_PARAMS = 64_000_000
 
 SCORED_ROWS_PER_BATCH = 256
+SCORED_IMAGES_PER_BATCH = 64
 
 
 def model_table(store: DataFrame) -> DataFrame:
-    """Current models without weights: name, kind, size, labels, K, loaded, error."""
-    cat = model_catalog(store)
-    m = latest_models(store).select("model_name", "input_size", "layers", "labels")
-    return cat.join(m, "model_name").withColumn(
-        "k", output_width(F.col("kind"), F.col("layers"), F.col("labels"))
-    )
+    """Current models without weights: name, kind, size, layers, labels, K, loaded, error."""
+    return current_models(store).select("model_name", "kind", "loaded", "error", "input_size", "layers", "labels", "k")
 
 
 def model_groups(store: DataFrame, names: DataFrame, max_params: int = MAX_BROADCAST_PARAMS) -> list[list[str]]:
@@ -46,7 +44,8 @@ def model_groups(store: DataFrame, names: DataFrame, max_params: int = MAX_BROAD
 
     A group holds at most ``max_params`` parameters, or one model that is larger.
     """
-    wanted = loaded_models(store).join(names, "model_name", "left_semi").select("model_name", F.size("weights").alias("n"))
+    loaded = current_models(store).where("loaded")
+    wanted = loaded.join(names, "model_name", "left_semi").select("model_name", F.col("n_weights").alias("n"))
     groups: list[list[str]] = []
     room = 0
     for r in wanted.orderBy("model_name").collect():
@@ -109,6 +108,43 @@ def _logits_stage(df: DataFrame, bank, features: str, model: str, enabled: str)
     return df.mapInArrow(run, out_schema)
 
 
+def image_logits(images: DataFrame, bank, treatments: list[tuple[str, str]], keep: list[str]) -> DataFrame:
+    """Every model of ``bank`` on every decodable image, which is decoded once.
+
+    ``treatments`` are (resample, alpha) pairs. Gives ``keep``, ``model_name`` and
+    ``logits``, an array for each treatment; pixels and features never leave the task.
+    """
+    source = images.where("valid").select(*keep, "height", "width", "n_channels", "data")
+    outputs = {"model_name": T.StringType(), "logits": T.ArrayType(T.ArrayType(T.DoubleType()))}
+    schema = T.StructType([*(source.schema[c] for c in keep), *(T.StructField(n, t) for n, t in outputs.items())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = {name: (kind, size, nn.unflatten(w, shapes)) for name, (kind, size, w, shapes) in bank.value.items()}
+        for batch in batches:
+            for start in range(0, len(batch), SCORED_IMAGES_PER_BATCH):
+                part = batch.slice(start, SCORED_IMAGES_PER_BATCH)
+                rasters = [raster(*(part.column(c)[i].as_py() for c in ("data", "height", "width", "n_channels"))) for i in range(len(part))]
+                logits: dict[str, list] = {name: [] for name in models}
+                for resample, alpha in treatments:
+                    rgb = [to_rgb(r, alpha) for r in rasters]
+                    features = {
+                        size: np.stack([resize(r, size, resample).reshape(-1) / 255.0 for r in rgb])
+                        for size in {size for _, size, _ in models.values()}
+                    }
+                    for name, (kind, size, params) in models.items():
+                        logits[name].append(nn.logits(kind, params, features[size], size))
+                for name, by_treatment in logits.items():
+                    values = [[z[i].tolist() for z in by_treatment] for i in range(len(part))]
+                    columns = [part.column(c) for c in keep]
+                    names = pa.array([name] * len(part))
+                    yield pa.RecordBatch.from_arrays(
+                        [*columns, names, pa.array(values, pa.list_(pa.list_(pa.float64())))], [*keep, *outputs]
+                    )
+
+    ship_package(images.sparkSession)
+    return source.mapInArrow(run, schema)
+
+
 def score_columns(logits: Column, labels: Column, double_softmax: bool = False) -> list[Column]:
     """prediction, label_name, confidence and probabilities from logits, in that order."""
     p = softmax(logits)

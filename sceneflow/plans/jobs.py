@@ -102,12 +102,12 @@ def dedupe_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_predictions_job(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
-    return R.recent_predictions(predictions_job(spark, folder), limit)
+    return R.recent_predictions(table(spark, folder, "predictions"), limit)
 
 
 def prediction_histogram_job(spark: SparkSession, folder: str, limit: int | None = 50) -> DataFrame:
     names = class_names(store_of(spark, folder))
-    return R.prediction_histogram(predictions_job(spark, folder), names, limit)
+    return R.prediction_histogram(table(spark, folder, "predictions"), names, limit)
 
 
 def model_usage_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +137,7 @@ def decode_labels_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_history_report_job(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
     names = class_names(store_of(spark, folder))
-    return R.prediction_history_report(predictions_job(spark, folder), names, limit)
+    return R.prediction_history_report(table(spark, folder, "predictions"), names, limit)
 
 
 # ---------------------------------------------------------------- model store

@@ -35,18 +35,19 @@ def typed_store(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_models(store: DataFrame) -> DataFrame:
-    """The save with the greatest ``saved_at`` of each exact model name.
+def _latest(saves: DataFrame) -> DataFrame:
+    """Of each exact model name the save with the greatest ``saved_at``; copies of it count once.
 
-    ``max_by`` over a struct keeps the plan a single hash aggregate, so the
-    wide weight arrays are never sorted.
+    Only names and times are aggregated. The result is small and selects the saves,
+    so weights of replaced models are never moved.
     """
-    s = typed_store(store)
-    others = [c for c in STORE_COLUMNS if c != "model_name"]
-    latest = s.groupBy("model_name").agg(
-        F.max_by(F.struct(*others), F.col("saved_at")).alias("m")
-    )
-    return latest.select("model_name", *[F.col(f"m.{c}").alias(c) for c in others])
+    newest = saves.groupBy("model_name").agg(F.max("saved_at").alias("saved_at"))
+    return saves.join(newest, ["model_name", "saved_at"]).distinct()
+
+
+def latest_models(store: DataFrame) -> DataFrame:
+    """The current save of each exact model name, with its weights."""
+    return _latest(typed_store(store)).select(STORE_COLUMNS)
 
 
 def cnn_param_count(size: F.Column, k: F.Column) -> F.Column:
@@ -88,34 +89,38 @@ def input_width(kind: F.Column, size: F.Column, layers: F.Column) -> F.Column:
     return F.when(kind == "mlp", F.get(layers, 0)).otherwise(size * size * 3)
 
 
-def model_catalog(store: DataFrame) -> DataFrame:
-    """Each current model with whether it loads and, if not, why."""
-    m = latest_models(store)
-    need = expected_params(F.col("kind"), F.col("input_size"), F.col("layers"), F.col("labels"))
-    have = F.size("weights")
+def _with_state(saves: DataFrame, n_weights: F.Column) -> DataFrame:
+    """Add the output width ``k``, whether a save loads, and if not, why."""
+    layout = [F.col(c) for c in ("kind", "input_size", "layers", "labels")]
+    need = expected_params(*layout)
     error = (
-        F.when(F.col("weights").isNull(), F.lit("weights missing"))
+        F.when(n_weights.isNull(), F.lit("weights missing"))
         .when(need.isNull(), F.concat(F.lit("unknown architecture: "), F.coalesce(F.col("kind"), F.lit("null"))))
-        .when(
-            have != need,
-            F.format_string("weights have %d values, architecture needs %d", have, need),
-        )
-    )
-    return m.select(
-        "model_name",
-        "kind",
-        error.isNull().alias("loaded"),
-        error.alias("error"),
+        .when(n_weights != need, F.format_string("weights have %d values, architecture needs %d", n_weights, need))
     )
+    k = output_width(F.col("kind"), F.col("layers"), F.col("labels"))
+    return saves.withColumns({"k": k, "loaded": error.isNull(), "error": error})
+
+
+def weight_count(weights: F.Column | str = "weights") -> F.Column:
+    """Number of weights; null for a save without any array of them."""
+    return F.when(F.col(weights).isNotNull(), F.size(weights))
+
+
+def current_models(store: DataFrame) -> DataFrame:
+    """Current saves without their weights: layout, labels, ``k``, ``n_weights``, ``loaded`` and ``error``."""
+    saves = typed_store(store).withColumn("n_weights", weight_count()).drop("weights")
+    return _with_state(_latest(saves), F.col("n_weights"))
+
+
+def model_catalog(store: DataFrame) -> DataFrame:
+    """Each current model with whether it loads and, if not, why."""
+    return current_models(store).select("model_name", "kind", "loaded", "error")
 
 
 def loaded_models(store: DataFrame) -> DataFrame:
-    """Current saves that load, with their output width K."""
-    cat = model_catalog(store).where("loaded").select("model_name")
-    m = latest_models(store)
-    return m.join(cat, "model_name", "left_semi").withColumn(
-        "k", output_width(F.col("kind"), F.col("layers"), F.col("labels"))
-    )
+    """Current saves that load, with their weights and output width K."""
+    return _with_state(latest_models(store), weight_count()).where("loaded").drop("loaded", "error")
 
 
 def save_history(store: DataFrame) -> DataFrame:
@@ -162,7 +167,7 @@ def model_info(store: DataFrame) -> DataFrame:
 
     Parsing is strict JSON (single quotes are invalid), through the variant type.
     """
-    m = latest_models(store)
+    m = current_models(store)
     v = F.try_parse_json("meta")
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
