@@ -12,6 +12,7 @@ Input rows carry the image source's raster: ``height``, ``width``,
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,19 +83,21 @@ def _cubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
     return out
 
 
-def bicubic_weights(n: int, size: int) -> np.ndarray:
-    """(size, n) matrix of Keys cubic weights (a = -0.5), rows summing to 1.
+@lru_cache(maxsize=256)
+def bicubic_weights(n: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(size, width) source positions and Keys cubic weights (a = -0.5) that sum to 1 per row.
 
-    Output i is centred at (i + 0.5) * n / size - 0.5 in source coordinates;
-    when shrinking, the support widens by n / size.
+    Output i is centred at (i + 0.5) * n / size - 0.5 in source coordinates. Only the
+    pixels inside the kernel are listed: four, or more when shrinking, since the
+    kernel then widens by n / size. Positions outside the image have no weight.
     """
     scale = n / size
-    support_scale = max(1.0, scale)
+    support = max(1.0, scale)
     centre = (np.arange(size) + 0.5) * scale - 0.5
-    j = np.arange(n)
-    wts = _cubic((j[None, :] - centre[:, None]) / support_scale)
-    wts /= wts.sum(axis=1, keepdims=True)
-    return wts
+    first = np.ceil(centre - 2 * support).astype(np.int64)
+    at = first[:, None] + np.arange(int(np.floor(4 * support)) + 1)
+    weights = _cubic((at - centre[:, None]) / support) * ((at >= 0) & (at < n))
+    return np.clip(at, 0, n - 1), weights / weights.sum(axis=1, keepdims=True)
 
 
 def _round_clip(v: np.ndarray) -> np.ndarray:
@@ -103,11 +106,10 @@ def _round_clip(v: np.ndarray) -> np.ndarray:
 
 def resize_bicubic(rgb: np.ndarray, size: int) -> np.ndarray:
     """Horizontal pass then vertical, each rounded and clipped to 0..255."""
-    h, w = rgb.shape[:2]
-    wx = bicubic_weights(w, size)
-    wy = bicubic_weights(h, size)
-    horiz = _round_clip(np.einsum("xj,yjc->yxc", wx, rgb.astype(np.float64)))
-    return _round_clip(np.einsum("yi,ixc->yxc", wy, horiz.astype(np.float64)))
+    at, weights = bicubic_weights(rgb.shape[1], size)
+    across = _round_clip(np.einsum("xk,yxkc->yxc", weights, rgb[:, at].astype(np.float64)))
+    at, weights = bicubic_weights(rgb.shape[0], size)
+    return _round_clip(np.einsum("yk,ykxc->yxc", weights, across[at].astype(np.float64)))
 
 
 def resize(rgb: np.ndarray, size: int, resample: str = "nearest") -> np.ndarray:
@@ -230,3 +232,28 @@ def transform_images(
 
     ship_package(df.sparkSession)
     return src.mapInArrow(run, schema)
+
+
+def treated_features(df: DataFrame, keep: list[str], size: int, treatments: list[tuple[str, str]]) -> DataFrame:
+    """Feature rows of every decodable image under each (resample, alpha), from one decoding.
+
+    Gives ``keep``, ``resample``, ``alpha`` and ``features``.
+    """
+    src = df.where("data IS NOT NULL").select(*keep, "height", "width", "n_channels", "data")
+    added = {"resample": T.StringType(), "alpha": T.StringType(), "features": T.ArrayType(T.DoubleType())}
+    schema = T.StructType([*(src.schema[c] for c in keep), *(T.StructField(n, t) for n, t in added.items())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, len(batch), OUTPUT_ROWS_PER_BATCH):
+                part = batch.slice(lo, OUTPUT_ROWS_PER_BATCH)
+                images = [raster(*(part.column(c)[i].as_py() for c in ("data", "height", "width", "n_channels"))) for i in range(len(part))]
+                for resample, alpha in treatments:
+                    values = [resize(to_rgb(img, alpha), size, resample).reshape(-1) / 255.0 for img in images]
+                    settings = [pa.array([s] * len(part)) for s in (resample, alpha)]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(part.column(c) for c in keep), *settings, list_array(values, pa.list_(pa.float64()))], [*keep, *added]
+                    )
+
+    ship_package(df.sparkSession)
+    return src.mapInArrow(run, schema)

@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from sceneflow.operators import images as I
 from sceneflow.operators import labels as L
 from sceneflow.operators import splits as SP
-from sceneflow.session import broadcast_if_small, new_scratch, size_for_wide_rows
+from sceneflow.session import broadcast_if_small, new_scratch
+from sceneflow.sources.files import is_png_or_jpeg
+from sceneflow.sources.shared_files import exists
 
 FEATURE_COLUMNS = ["image_id", "split", "label_txt", "label", "features"]
 
+# Readers hold at most one row group at a time, and a row of 150 x 150 pixels takes 540 KB.
+ROWS_PER_GROUP = 64
+
 
 def image_list(images: DataFrame) -> DataFrame:
     """image_id, split, label_txt and valid of every image, written to the shared folder.
@@ -65,7 +70,6 @@ def prepare(
     listed = listed or image_list(images)
     index = label_index(listed)
     check_labels(listed, index, on_unseen)
-    size_for_wide_rows(images.sparkSession, size * size * 3 * 8)
     feats = I.featurize(images, size=size, resample=resample, alpha=alpha, keep=("image_id", "split", "label_txt"))
     lookup = broadcast_if_small(index.select("label_txt", F.col("label").cast("double").alias("label")))
     return feats.join(lookup, "label_txt", "left").select(*FEATURE_COLUMNS)
@@ -83,27 +87,43 @@ def validation_split(
     return SP.stratified_split(rows.select("image_id", "label"), fraction, seed)
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_features(rows: DataFrame, target: str, num_files: int | None = None) -> None:
     """Overwrite ``target`` with feature rows, partitioned by split."""
     out = rows.select(*FEATURE_COLUMNS)
     if num_files:
         out = out.repartition(int(num_files))
-    out.write.mode("overwrite").partitionBy("split").parquet(target)
+    writer = out.write.mode("overwrite").option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+    writer.partitionBy("split").parquet(target)
 
 
-def read_features(spark: SparkSession, target: str, with_features: bool = True) -> DataFrame:
-    """Read every data file of a written feature table; missing or unfinished targets fail."""
-    if not _fs_exists(spark, f"{target}/_SUCCESS"):
+def read_features(spark: SparkSession, target: str, columns: list[str] | None = None) -> DataFrame:
+    """The given columns (default: all) of every data file of a written feature table.
+
+    Only these columns are read, so ``["label"]`` costs little. Missing or unfinished
+    targets fail.
+    """
+    if not exists(spark, f"{target}/_SUCCESS"):
         raise FileNotFoundError(f"no completed feature table at {target}")
-    df = spark.read.parquet(target)
-    cols = FEATURE_COLUMNS if with_features else [c for c in FEATURE_COLUMNS if c != "features"]
-    return df.select(*cols)
+    return spark.read.parquet(target).select(*(columns or FEATURE_COLUMNS))
+
+
+def with_black_images(images: DataFrame, listed: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Turn listed files that are no images at all into decodable black ones.
+
+    Such files start like neither a PNG nor a JPEG; broken ones of these kinds stay
+    undecodable. Returns the images and their ``image_list``, in which ``black`` marks
+    the files that were turned.
+    """
+    other = files.where(F.col("split").isin(*I.LABELLED_SPLITS) & ~is_png_or_jpeg(F.col("content"))).select("image_id")
+    black = listed.where("NOT valid").join(other, "image_id", "left_semi").select("image_id", F.lit(True).alias("black"))
+    path = new_scratch(images.sparkSession, "image-list")
+    marked = listed.join(black, "image_id", "left").withColumn("black", F.coalesce("black", F.lit(False)))
+    marked.withColumn("valid", F.col("valid") | F.col("black")).write.parquet(path)
+    listed = images.sparkSession.read.parquet(path)
+    pixel = {"valid": F.lit(True), "height": F.lit(1), "width": F.lit(1), "n_channels": F.lit(1), "data": F.lit(b"\x00")}
+    columns = ["image_id", "split", "label_txt", *pixel]
+    turned = listed.where("black").withColumns(pixel).select(columns)
+    return images.where("valid").select(columns).unionByName(turned), listed
 
 
 def prepare_and_write(
@@ -113,14 +133,30 @@ def prepare_and_write(
     on_unseen: str = "error",
     resample: str = "nearest",
     alpha: str = "black",
+    on_invalid: str = "drop",
+    files: DataFrame | None = None,
 ) -> dict:
     """Prepare, write features, label dictionary and class statistics under ``target``.
 
+    With ``on_invalid='black'``, files that are no images become black images, as in
+    the tables that older models were trained on; ``files`` is then the raw listing of
+    the same folder.
+
     Returns the small report the job prints: per-class counts before and
-    after decoding (train) and dropped files per split.
+    after decoding (train), and dropped and black files per split.
     """
+    if on_invalid not in ("drop", "black"):
+        raise ValueError("on_invalid must be 'drop' or 'black'")
     spark = images.sparkSession
     listed = image_list(images)
+    black = []
+    if on_invalid == "black":
+        if files is None:
+            raise ValueError("on_invalid='black' needs the raw listing of the files")
+        images, listed = with_black_images(images, listed, files)
+        counts = listed.groupBy("split").agg(F.count_if("black").alias("n_black"))
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{target}/black")
+        black = [r.asDict() for r in spark.read.parquet(f"{target}/black").collect()]
     index = label_index(listed)
     write_features(prepare(images, size, on_unseen, resample, alpha, listed), f"{target}/features")
     index.coalesce(1).write.mode("overwrite").parquet(f"{target}/labels")
@@ -133,6 +169,7 @@ def prepare_and_write(
         "labels": f"{target}/labels",
         "class_counts": [r.asDict() for r in spark.read.parquet(f"{target}/class_counts").collect()],
         "dropped": [r.asDict() for r in spark.read.parquet(f"{target}/dropped").collect()],
+        "black": black,
     }
 
 

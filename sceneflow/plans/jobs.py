@@ -45,7 +45,7 @@ def store_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_names(store: DataFrame, model: str = DEFAULT_MODEL) -> list[str]:
     """Labels of the latest save of ``model`` (empty when it is not stored)."""
-    row = M.latest_models(store).where(F.col("model_name") == model).select("labels").first()
+    row = M.current_models(store).where(F.col("model_name") == model).select("labels").first()
     return list(row["labels"] or []) if row else []
 
 

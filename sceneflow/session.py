@@ -1,4 +1,4 @@
-"""Session settings the library reads, and sizing for wide feature rows."""
+"""The cluster's shared folder, checked broadcasts, and this package on the workers."""
 
 from __future__ import annotations
 
@@ -34,18 +34,6 @@ def broadcast_if_small(df: DataFrame, limit: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
-def size_for_wide_rows(spark: SparkSession, row_bytes: int, budget_bytes: int = 64 << 20) -> None:
-    """Cap reader and Arrow batch sizes so a batch of feature rows fits in memory.
-
-    A 150-pixel feature row is 540 KB; Spark's default 4096-row Parquet reader
-    batch would hold 2 GB. These settings can change at run time.
-    """
-    rows = max(16, budget_bytes // max(1, row_bytes))
-    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(rows))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
-    spark.conf.set("spark.sql.inMemoryColumnarStorage.batchSize", str(rows))
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -109,16 +109,19 @@ def read_images(spark: SparkSession, root: str) -> DataFrame:
     return images_from_source(df)
 
 
-def list_files(raw: DataFrame) -> DataFrame:
+def list_files(raw: DataFrame, repeated: bool = True) -> DataFrame:
     """Apply the listing rules to a raw file table and add derived columns.
 
     A file is listed unless its name starts with '_' or '.', or it is empty;
     repeated paths are one file. Adds path_norm, image_id (the normalized
     path), split and label_txt.
+
+    A scan of folders (``scan_files``) lists each path once already; pass it with
+    ``repeated=False``, which saves shuffling the contents.
     """
     name = F.regexp_extract("path", r"([^/\\]*)$", 1)
-    listed = raw.where((F.col("length") > 0) & ~name.rlike(r"^[_.]")).dropDuplicates(["path"])
-    return with_path_columns(listed)
+    listed = raw.where((F.col("length") > 0) & ~name.rlike(r"^[_.]"))
+    return with_path_columns(listed.dropDuplicates(["path"]) if repeated else listed)
 
 
 def with_path_columns(df: DataFrame) -> DataFrame:
@@ -131,6 +134,13 @@ def with_path_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def is_png_or_jpeg(content: F.Column) -> F.Column:
+    """Whether a file starts with the eight-byte PNG signature or the JPEG bytes FF D8."""
+    starts = [(8, "89504E470D0A1A0A"), (2, "FFD8")]
+    png, jpeg = (F.hex(F.substring(content, 1, n)) == signature for n, signature in starts)
+    return png | jpeg
+
+
 def png_color_type(content: F.Column) -> F.Column:
     """Colour type byte of a PNG header (0 gray, 2 RGB, 3 palette, 4 gray+alpha,
     6 RGBA); null for anything that is not a PNG."""

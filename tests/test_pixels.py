@@ -40,7 +40,34 @@ def test_bicubic_constant_image_stays_constant_and_weights_sum_to_one():
     rgb = np.full((37, 23, 3), 200, dtype=np.uint8)
     assert (PX.resize_bicubic(rgb, 16) == 200).all()
     for n, s in [(37, 16), (5, 16), (16, 16)]:
-        assert np.allclose(PX.bicubic_weights(n, s).sum(axis=1), 1.0)
+        assert np.allclose(PX.bicubic_weights(n, s)[1].sum(axis=1), 1.0)
+
+
+def _cubic(x):
+    x = abs(x)
+    if x < 1:
+        return 1.5 * x**3 - 2.5 * x**2 + 1
+    return -0.5 * x**3 + 2.5 * x**2 - 4 * x + 2 if x < 2 else 0.0
+
+
+def _resized_row(row, size):
+    """One line of pixels by the definition: every source pixel weighed for every output pixel."""
+    n = len(row)
+    widen = max(1.0, n / size)
+    out = []
+    for i in range(size):
+        weights = [_cubic((j - ((i + 0.5) * n / size - 0.5)) / widen) for j in range(n)]
+        value = sum(w * int(v) for w, v in zip(weights, row)) / sum(weights)
+        out.append(min(255, max(0, int(np.floor(value + 0.5)))))
+    return out
+
+
+def test_bicubic_equals_weighing_every_pixel():
+    for h, w, s in [(9, 13, 4), (3, 5, 16), (16, 16, 16), (1, 7, 4), (40, 2, 9)]:
+        rgb = _img(h, w, 3, seed=h)
+        across = np.array([[_resized_row(rgb[y, :, c], s) for c in range(3)] for y in range(h)]).transpose(0, 2, 1)
+        down = np.array([[_resized_row(across[:, x, c], s) for c in range(3)] for x in range(s)]).transpose(2, 0, 1)
+        assert (PX.resize_bicubic(rgb, s) == down).all()
 
 
 def test_weighted_sum_is_exact():

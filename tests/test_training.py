@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sceneflow.operators import history as H
 from sceneflow.operators import nn
 from sceneflow.plans import dataset as D
+from sceneflow.plans import evaluation as E
 from sceneflow.plans import training as TR
 from sceneflow.session import new_scratch
 from sceneflow.sources import model_store as M
@@ -50,6 +51,52 @@ def test_prepared_tables_hold_features_labels_and_counts(spark):
         D.prepare_and_write(_images(spark), new_scratch(spark, "prepared"), size=2)
 
 
+def test_files_that_are_no_images_become_black_ones(spark):
+    png, jpeg = b"\x89PNG\r\n\x1a\n", b"\xff\xd8"
+    # Contents made up for this test; none of these files can be decoded.
+    contents = {"note.png": b"just text", "cut.png": png + b"\x00", "cut.jpg": jpeg + b"\xe0", "header.gif": b"GIF89a", "tiny": b"\x89"}
+    names = [(f"{split}/{label}/{n}", split, label) for split, label in (("train", "Dark"), ("test", "Fog")) for n in contents]
+    broken = spark.createDataFrame([(*n, False, None, None, None, None) for n in names], IMAGE_SCHEMA)
+    files = spark.createDataFrame(
+        [(*n, contents[n[0].rsplit("/", 1)[1]]) for n in names], "image_id string, split string, label_txt string, content binary"
+    )
+    images, target = _images(spark).unionByName(broken), new_scratch(spark, "prepared")
+    # The file that _images calls broken is not listed here, so nothing tells what it is.
+    report = D.prepare_and_write(images, target, size=2, on_unseen="null", on_invalid="black", files=files)
+    rows = {r.image_id: r for r in D.read_prepared(spark, target, report).collect()}
+    black = {i for i, r in rows.items() if r.features == [0.0] * 12}
+    assert black == {f"{folder}/{n}" for folder in ("train/Dark", "test/Fog") for n in ("note.png", "header.gif", "tiny")}
+    assert {r["split"]: r["n_black"] for r in report["black"]} == {"train": 3, "test": 3}
+    # Three black images more make Dark the larger class.
+    assert rows["train/Dark/00.png"].label == 0.0 and rows["train/Bright/00.png"].label == 1.0
+    plain = new_scratch(spark, "prepared")
+    D.prepare_and_write(images, plain, size=2, on_unseen="null")
+    kept = D.read_features(spark, f"{plain}/features", ["image_id", "features"]).collect()
+    assert {r.image_id: r.features for r in kept} == {i: r.features for i, r in rows.items() if i not in black}
+    assert D.read_features(spark, f"{plain}/features", ["label"]).columns == ["label"]
+
+
+def test_settings_compete_on_the_same_rows(spark):
+    store, history, runs = (new_scratch(spark, n) for n in ("store", "history", "runs"))
+    images = _images(spark, 20).where("valid").withColumns({"height": F.lit(10), "width": F.lit(10)})
+    images = images.withColumn("data", F.expr("unhex(repeat(hex(substring(data, 1, 1)), 300))"))
+    settings = [TR.Setting(4), TR.Setting(8), TR.Setting(4, "bicubic", "drop")]
+    found = TR.train_and_select(spark, images, "m", store, history, runs, settings, size=10, epochs=3, shards=2).collect()
+    assert [tuple(r)[:3] for r in found] == settings
+    assert {(r.n_features, r.n_classes, r.n_test) for r in found} == {(300, 2, 1)}
+    best = min(found, key=lambda r: r.val_loss)
+    assert [r.chosen for r in found] == [r is best for r in found]
+    rows = H.read_training_runs(spark, runs).collect()
+    assert sorted((r.val_accuracy, r.test_loss) for r in rows) == sorted((r.val_accuracy, r.test_loss) for r in found)
+    saved = M.load_store(spark, store)
+    info = M.model_info(saved).first()
+    assert (info["size"], info["resample"], info["alpha"]) == (10, best.resample, best.alpha)
+    # The saved weights are those that were measured.
+    report = E.compare_models(spark, images, saved).first()
+    loss = report["loss_prepared"] if best.resample == "nearest" else report["loss_served"]
+    assert report["n_rows"] == 1 and abs(loss - best.test_loss) < 1e-9
+
+
 def test_average_weighs_shards_by_rows():
     shards = pa.table(
         {"chunk": pa.array([4, 4], pa.int32()), "shard": pa.array([1, 0], pa.int32()), "rows": [1, 3], "steps": [2, 6], "state": [[4.0, 0.0], [0.0, 8.0]]}
@@ -100,6 +147,6 @@ def test_each_training_is_a_run_of_its_own_and_a_retry_is_not(spark):
 
     ids = {train(), train(), train("mine"), train("mine")}
     assert len(ids) == 3
-    assert spark.read.parquet(runs).count() == 3
+    assert H.read_training_runs(spark, runs).count() == 3
     assert spark.read.parquet(history).select("run_id").distinct().count() == 3
     assert M.latest_models(M.load_store(spark, store)).first()["labels"] == ["Bright", "Dark"]
