@@ -7,9 +7,9 @@ for chance agreement, and what comes near the threshold is confirmed on the
 full sets, as are all candidates with few shingles.
 
 Groups of copies never turn into all their pairs: equal sets collapse to one
-representative, then each document is compared with one leader, and only
-documents of one bucket that are still in different components are compared
-with one another.
+representative, then each document is compared with one leader. Documents around
+one leader that are still in different components are looked up by the shingles
+that tell them from it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sceneflow.llm.components import connected_components
@@ -34,6 +34,8 @@ SLACK = 0.155
 # In smaller sets a few shingles fill all slots, and their low bits agree or differ
 # together, so the estimate can be further off.
 FEW_SHINGLES = 40
+# Documents around one leader that are compared pair by pair.
+PAIRED = 16
 # Distinct words whose hashes a task remembers, and rows it works on at once.
 WORD_CACHE = 200_000
 SLICE = 1000
@@ -176,6 +178,94 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) around one leader whose signatures allow a link, in different components."""
+    return (
+        members.alias("x")
+        .join(
+            members.alias("y"),
+            (F.col("x.leader") == F.col("y.leader"))
+            & (F.col("x.id") > F.col("y.id"))
+            & (F.col("x.component") != F.col("y.component"))
+            & _may_be_linked("x", "y", percent),
+        )
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    )
+
+
+def _pairs_by_difference(spokes: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(links, pairs to compare) among the members around each leader, by what tells them from it.
+
+    Let dx be the shingles that only one of x and its leader has. With q = 100 + percent,
+    r = 100 - percent and f(x) = q |dx| - r |x|, x and y are linked exactly if
+    2 q |dx & dy| >= f(x) + f(y). So whatever is linked without common differences is also
+    linked with the member of least f. In any other link one member, called far here, is
+    not linked with that one, and both share a known number of differences at least. Each
+    member is therefore listed under its rarest differences only, as many as it takes for
+    two linked members to meet. Copies of one text have few rare differences in common,
+    so there are far fewer meetings than pairs.
+    """
+    q, r = 100 + percent, 100 - percent
+    x = sets.select("id", "shingles")
+    leaders = spokes.select("leader").distinct()
+    base = sets.select(F.col("id").alias("leader"), F.col("shingles").alias("base")).join(leaders, "leader", "left_semi")
+    base = saved(base, "leader-sets")
+    members = (
+        spokes.join(x, "id")
+        .join(base, "leader")
+        .select(
+            "leader",
+            "id",
+            "component",
+            F.size("shingles").cast("long").alias("n"),
+            F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles")).alias("differences"),
+        )
+        .withColumn("d", F.size("differences").cast("long"))
+        .withColumn("f", q * F.col("d") - r * F.col("n"))
+    )
+    members = saved(members, "differences")
+    middle = saved(members.groupBy("leader").agg(F.min(F.struct("f", "id")).alias("middle")), "middles")
+    members = members.join(middle, "leader").withColumn("least", F.col("middle.f"))
+    links = members.where((F.col("f") + F.col("least") <= 0) & (F.col("id") != F.col("middle.id"))).select(
+        F.greatest("id", "middle.id").alias("a"), F.least("id", "middle.id").alias("b")
+    )
+
+    # Differences shared with any far member, and by a far member with any other.
+    most_apart = F.floor(r * F.col("n") / percent)
+    with_far = F.greatest(F.lit(1), F.col("d") - most_apart, F.floor((F.col("f") - F.col("least")) / (2 * q)) + 1)
+    with_any = F.greatest(F.lit(1), F.col("d") - most_apart, F.ceil((F.col("f") + F.col("least")) / (2 * q)))
+    far = F.col("f") + F.col("least") > 0
+    listed = members.select(
+        "leader", "id", "component", "n", "d", "f", far.alias("far"),
+        (F.col("d") - with_far + 1).alias("narrow"),
+        (F.col("d") - F.when(far, with_any).otherwise(with_far) + 1).alias("wide"),
+        F.explode("differences").alias("shingle"),
+    )
+    often = listed.groupBy("leader", "shingle").agg(F.count("*").alias("often"))
+    rarest_first = Window.partitionBy("leader", "id").orderBy("often", "shingle")
+    listed = (
+        listed.join(often.where("often > 1"), ["leader", "shingle"], "left")
+        .withColumn("often", F.coalesce("often", F.lit(1)))
+        .withColumn("rank", F.row_number().over(rarest_first))
+        .where(F.col("rank") <= F.col("wide"))
+        .where("often > 1")
+    )
+    listed = saved(listed, "rare-differences")
+    u, v = listed.where("far").alias("x"), listed.where("rank <= narrow").alias("y")
+    n, m = F.col("x.n"), F.col("y.n")
+    still = F.least(F.col("x.d") - F.col("x.rank"), F.col("y.d") - F.col("y.rank")) + 1
+    pairs = u.join(
+        v,
+        (F.col("x.leader") == F.col("y.leader"))
+        & (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (~F.col("y.far") | ((F.col("x.id") > F.col("y.id")) & (F.col("x.rank") <= F.col("x.narrow"))))
+        & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+        & (2 * q * still >= F.col("x.f") + F.col("y.f")),
+    )
+    return links, pairs.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
+
+
 def near_duplicates(
     docs: DataFrame, percent: int = 80, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -193,8 +283,9 @@ def near_duplicates(
 
     # One representative for each distinct set.
     same = ["n_shingles", "set1", "set2"]
-    classes = signatures.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("rep"), F.count("*").alias("n"))
-    copies = signatures.where("n_shingles > 0").join(classes.where("n > 1"), same).where("id > rep")
+    classes = signatures.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("rep"), F.max("id").alias("last"))
+    classes = saved(classes.where("rep < last").drop("last"), "repeated-sets")
+    copies = signatures.where("n_shingles > 0").select("id", *same).join(classes, same).where("id > rep")
     copies = saved(copies.select("id", "rep"), "copies")
     distinct = signatures.where("n_shingles > 0").join(copies, "id", "left_anti")
 
@@ -231,47 +322,25 @@ def near_duplicates(
     links = saved(_confirmed(stars, sets, percent), "links")
     grouped = saved(connected_components(links), "components")
 
-    # What the leaders did not join: pairs of one bucket in different components.
-    placed = shared.select("id", "bucket").join(grouped, "id", "left").select(
-        "id", "bucket", F.coalesce("component_id", "id").alias("component")
-    )
-    split = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = placed.join(split, "bucket", "left_semi").join(near.drop("bands"), "id")
-    placed = saved(placed, "open-buckets")
-    x, y = placed.alias("x"), placed.alias("y")
-    apart = (
-        x.join(
-            y,
-            (F.col("x.bucket") == F.col("y.bucket"))
-            & (F.col("x.id") > F.col("y.id"))
-            & (F.col("x.component") != F.col("y.component"))
-            & close,
-        )
-        .select(
-            F.col("x.id").alias("a"),
-            F.col("y.id").alias("b"),
-            F.col("x.component").alias("ca"),
-            F.col("y.component").alias("cb"),
-            estimated_similarity("x", "y").alias("estimate"),
-        )
+    # What this did not join: documents that share a leader, in different components.
+    spokes = (
+        shared.join(saved(leaders, "leaders"), "bucket")
+        .select("leader", "id")
         .distinct()
-        .join(stars, ["a", "b"], "left_anti")
+        .join(grouped, "id", "left")
+        .select("leader", "id", F.coalesce("component_id", "id").alias("component"))
     )
-    apart = saved(apart, "pairs-apart")
-    # One link joins two components, so the likeliest partner in each is tried first.
-    first = apart.groupBy("a", "cb").agg(F.max(F.struct("estimate", "b"))["b"].alias("b")).select("a", "b")
-    first = _confirmed(first, sets, percent).join(apart, ["a", "b"]).select("a", "b", "ca", "cb")
-    first = saved(first, "first-links")
-    merged = saved(connected_components(first.select(F.col("ca").alias("a"), F.col("cb").alias("b"))), "merged")
-    ma, mb = (merged.select(F.col("id").alias(c), F.col("component_id").alias(f"m{c}")) for c in ("ca", "cb"))
-    rest = (
-        apart.join(ma, "ca", "left")
-        .join(mb, "cb", "left")
-        .where(F.coalesce("mca", "ca") != F.coalesce("mcb", "cb"))
-        .select("a", "b")
+    spokes = saved(spokes, "spokes")
+    around = spokes.groupBy("leader").agg(
+        F.count("*").alias("members"), F.min("component").alias("lo"), F.max("component").alias("hi")
     )
-    late = saved(_confirmed(rest, sets, percent), "late-links").union(first.select("a", "b"))
-    pairs = links.union(late).union(copies.select(F.col("id").alias("a"), F.col("rep").alias("b")))
+    around = saved(around.where("lo < hi").select("leader", "members"), "open-leaders")
+    spokes = saved(spokes.join(around, "leader"), "open-spokes")
+    few = _pairs_apart(spokes.where(F.col("members") <= PAIRED).join(near.drop("bands"), "id"), percent)
+    certain, many = _pairs_by_difference(spokes.where(F.col("members") > PAIRED), sets, percent)
+    apart = saved(few.union(many).distinct().join(stars, ["a", "b"], "left_anti"), "pairs-apart")
+    late = saved(_confirmed(apart, sets, percent), "late-links")
+    pairs = links.union(late).union(certain).union(copies.select(F.col("id").alias("a"), F.col("rep").alias("b")))
     components = saved(connected_components(pairs), "components")
     return (
         signatures.groupBy("id")
