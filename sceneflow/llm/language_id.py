@@ -4,6 +4,9 @@ A text is the mean of learned vectors of its hashed subwords (two to four bytes
 within one word, word edges included); a linear softmax on that mean gives the
 language. The model is trained by stochastic gradient descent on a bounded
 sample of labelled rows and then scores whole texts inside Spark tasks.
+
+A softmax is sure of itself on any input, also on languages that it never saw.
+Such texts are told by their subwords, too many of which are new to the model.
 """
 
 from __future__ import annotations
@@ -32,8 +35,13 @@ SAMPLE_BYTES = 32_768
 REJECTED_SHARE = 0.001
 # A text is never rejected if its language is this many times likelier than by chance.
 BARELY = 1.5
+# A text is foreign if more of its subwords are new than this many times the share that
+# hardly any held-back text reaches, or than that least share, by this many standard errors.
+NEW_FACTOR, LEAST_NEW, NEW_ERRORS = 2.0, 0.02, 3.0
+# Training texts that must hold a subword for it to be known; one may have a wrong label.
+KNOWN_TEXTS = 2
 # Bytes of text scored at once.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 # Letters of words keep their byte, everything else in ASCII separates words.
 _LETTERS = np.zeros(256, np.uint8)
@@ -66,38 +74,58 @@ def subwords(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` maps subword buckets straight to class scores (embedding times softmax layer)."""
+    """``weights`` maps subword buckets straight to class scores (embedding times softmax layer).
+
+    ``new`` marks the buckets of subwords that hardly any training text held, and
+    ``new_share`` is how many of them a text in a known language may have.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
     threshold: float
+    new: np.ndarray
+    new_share: float = 1.0
 
     def probabilities(self, texts: list[str | None]) -> np.ndarray:
         """Calibrated class probabilities per text; a text without letters gets zeros."""
-        out = np.zeros((len(texts), len(self.languages)))
+        return self.read(texts)[0]
+
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Probabilities, the number of subwords and the number of new ones of each text."""
+        out, total, new = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts)), np.zeros(len(texts))
         block: list[bytes] = []
         first = size = 0
         for i, text in enumerate(texts):
             block.append((text or "").lower().encode("utf-8", "replace"))
             size += len(block[-1])
             if size >= BLOCK or i == len(texts) - 1:
-                out[first : i + 1] = self._score(block)
+                out[first : i + 1], total[first : i + 1], new[first : i + 1] = self._score(block)
                 block, first, size = [], i + 1, 0
         out[[not has_letter(t) for t in texts]] = 0
-        return out
+        return out, total, new
+
+    def is_foreign(self, total: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """Whether so many subwords are new that the text is in none of the languages."""
+        expected = self.new_share * total
+        return new > expected + NEW_ERRORS * np.sqrt(expected)
 
-    def _score(self, block: list[bytes]) -> np.ndarray:
+    def _score(self, block: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         buckets, at = subwords(b" ".join(block))
         starts = np.cumsum([0, *(len(t) + 1 for t in block)])
         doc = np.searchsorted(starts, at, side="right") - 1
         doc = np.minimum(doc, len(block) - 1)
-        n = np.maximum(np.bincount(doc, minlength=len(block)), 1)
-        scores = np.stack(
-            [np.bincount(doc, self.weights[buckets, k], len(block)) for k in range(len(self.languages))], axis=1
-        )
-        return _softmax((scores / n[:, None] + self.bias) / self.temperature)
+        n = np.bincount(doc, minlength=len(block))
+        scores = np.zeros((len(block), len(self.languages)))
+        for k in range(len(self.languages)):
+            scores[:, k] = np.bincount(doc, self.weights[buckets, k], len(block))
+        p = _softmax((scores / np.maximum(n, 1)[:, None] + self.bias) / self.temperature)
+        return p, n, np.bincount(doc, self.new[buckets], len(block))
+
+
+#: Knows no language, so every text is undetermined.
+NO_MODEL = LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0, 0.0, np.ones(BUCKETS, bool))
 
 
 def has_letter(text: str | None) -> bool:
@@ -105,15 +133,18 @@ def has_letter(text: str | None) -> bool:
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
-    e = np.exp(z - z.max(axis=-1, keepdims=True))
+    e = np.exp(z - z.max(axis=-1, keepdims=True, initial=-np.inf))
     return e / e.sum(axis=-1, keepdims=True)
 
 
 def fit(texts: list[str], labels: list[str], seed: int = 5) -> LanguageModel:
-    """Train on four fifths of the texts; the rest sets temperature and rejection threshold."""
+    """Train on four fifths of the texts; the rest sets temperature and rejection thresholds.
+
+    Without any text the result is ``NO_MODEL``.
+    """
     languages = tuple(sorted(set(labels)))
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return NO_MODEL
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(texts))
     y = np.searchsorted(languages, labels)
@@ -137,10 +168,15 @@ def fit(texts: list[str], labels: list[str], seed: int = 5) -> LanguageModel:
             bias -= 0.1 * rate * error
             # A rare subword moves by its share of the text, scaled to the text's size.
             embed[buckets] -= rate * np.sqrt(share)[:, None] * back
-    model = LanguageModel(languages, (embed @ layer).astype(np.float32), bias, 1.0, 0.0)
+    held_by = np.zeros(BUCKETS, np.int64)
+    for buckets, _ in grams.values():
+        held_by[buckets] += 1
+    new = held_by < KNOWN_TEXTS
+    model = LanguageModel(languages, (embed @ layer).astype(np.float32), bias, 1.0, 0.0, new)
     if not len(held):
         return model
-    logits = np.log(np.maximum(model.probabilities([texts[i] for i in held]), 1e-30))
+    p, total, unknown = model.read([texts[i] for i in held])
+    logits = np.log(np.maximum(p, 1e-30))
     fits = []
     for t in np.geomspace(0.1, 10, 41):
         p = _softmax(logits / t)
@@ -148,7 +184,10 @@ def fit(texts: list[str], labels: list[str], seed: int = 5) -> LanguageModel:
     temperature = float(min(fits)[1])
     best = _softmax(logits / temperature).max(axis=1)
     threshold = float(np.quantile(best, REJECTED_SHARE))
-    return LanguageModel(languages, model.weights, bias, temperature, min(threshold, BARELY / len(languages)))
+    new_share = NEW_FACTOR * np.quantile(unknown / np.maximum(total, 1), 1 - REJECTED_SHARE)
+    return LanguageModel(
+        languages, model.weights, bias, temperature, min(threshold, BARELY / len(languages)), new, max(LEAST_NEW, float(new_share))
+    )
 
 
 def train_language_model(
@@ -158,7 +197,10 @@ def train_language_model(
     lang_col: str = "lang",
     rows: int = SAMPLE_ROWS,
 ) -> LanguageModel:
-    """Learn from ``rows`` labelled texts of at most SAMPLE_BYTES, drawn by a hash of the id."""
+    """Learn from ``rows`` labelled texts of at most SAMPLE_BYTES, drawn by a hash of the id.
+
+    A table without labelled texts gives a model that knows no language.
+    """
     usable = labelled.where(
         F.col(lang_col).isNotNull() & (F.octet_length(text_col) <= SAMPLE_BYTES) & F.col(text_col).rlike(r"\p{L}")
     )
@@ -174,7 +216,8 @@ def language_column(docs: DataFrame, model: LanguageModel, text: Column) -> Colu
 
     A null text or one without letters is ``und`` with score 0 and not
     accepted; other texts get the likeliest language and are accepted if its
-    calibrated probability reaches the model's threshold.
+    calibrated probability reaches the model's threshold and few enough of their
+    subwords are new to the model. A model without languages finds every text ``und``.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -184,10 +227,12 @@ def language_column(docs: DataFrame, model: LanguageModel, text: Column) -> Colu
         m = shared.value
         names = np.array([*m.languages, UNDETERMINED], object)
         for texts in batches:
-            p = m.probabilities([t if isinstance(t, str) else None for t in texts])
+            p, total, new = m.read([t if isinstance(t, str) else None for t in texts])
             score = p.max(axis=1, initial=0.0)
-            lang = names[np.where(score > 0, p.argmax(axis=1), len(m.languages))]
-            yield pd.DataFrame({"lang": lang, "score": score, "accepted": (score > 0) & (score >= m.threshold)})
+            best = p.argmax(axis=1) if m.languages else 0
+            lang = names[np.where(score > 0, best, len(m.languages))]
+            accepted = (score > 0) & (score >= m.threshold) & ~m.is_foreign(total, new)
+            yield pd.DataFrame({"lang": lang, "score": score, "accepted": accepted})
 
     return predict(text)
 

@@ -4,6 +4,9 @@ Per distinct line a HyperLogLog sketch counts the sites that carry it; sketches
 merge during aggregation, so a line on a third of all pages costs no more than
 any other. Lines whose estimate lies near the threshold are counted exactly.
 The document with the smallest id keeps a repeated line, all others lose it.
+
+A document is known by its id and a hash of its text, so that different texts under
+one id, or without any, keep their own lines.
 """
 
 from __future__ import annotations
@@ -17,19 +20,26 @@ SKETCH_LG_K = 12
 # Relative distance from the threshold within which sites are counted exactly;
 # six standard errors of the sketch.
 NEAR = 0.1
+DOC = ["no_id", "id", "version"]
+
+
+def _document(id_col: str, text_col: str) -> list[Column]:
+    """The columns ``DOC``, by which documents are told apart and put in order."""
+    missing, number = F.col(id_col).isNull(), F.col(id_col)
+    return [c.alias(n) for c, n in zip((missing, number, F.xxhash64(text_col)), DOC)]
 
 
 def line_table(docs: DataFrame, site_col: str, id_col: str, text_col: str) -> DataFrame:
-    """(id, site, pos, h1, h2) for every line that is not blank; h1, h2 hash the trimmed line."""
+    """(no_id, id, version, site, pos, h1, h2) for every line that is not blank; h1, h2 hash the trimmed line."""
     line = F.trim("line")
     return (
         docs.select(
-            F.col(id_col).alias("id"),
+            *_document(id_col, text_col),
             F.xxhash64(F.col(site_col)).alias("site"),
             F.posexplode(F.split(F.col(text_col), "\n")).alias("pos", "line"),
         )
         .where(line != "")
-        .select("id", "site", "pos", F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"))
+        .select(*DOC, "site", "pos", F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"))
     )
 
 
@@ -40,7 +50,7 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         lines.groupBy("h1", "h2")
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LG_K)).alias("sites"),
-            F.min("id").alias("owner"),
+            F.min(F.struct(*DOC)).alias("owner"),
         )
         .where(F.col("sites") >= min_sites - margin),
         "line-spread",
@@ -49,7 +59,7 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     exact = (
         lines.join(near, ["h1", "h2"], "left_semi")
         .groupBy("h1", "h2", "site")
-        .agg(F.min("id").alias("first"))
+        .agg(F.min(F.struct(*DOC)).alias("first"))
         .groupBy("h1", "h2")
         .agg(F.count("*").alias("sites"), F.min("first").alias("owner"))
         .where(F.col("sites") >= min_sites)
@@ -85,22 +95,26 @@ def remove_repeated_lines(
     """All columns of ``docs`` with cleaned text, plus ``n_removed``, the lines taken out.
 
     Null and empty texts, and blank lines, stay as they are. A null site counts
-    as one site. Rows that repeat an id count as one document.
+    as one site. Rows that repeat both id and text count as one document, different
+    texts under one id as several. Documents without an id come last, so that one of
+    them keeps a line only if no document with an id holds it.
     """
     lines = saved(line_table(docs, site_col, id_col, text_col), "lines")
     repeated = saved(spread_lines(lines, min_sites), "repeated-lines")
+    owner = F.col("owner")
     removed = (
         lines.join(repeated, ["h1", "h2"])
-        .where(F.col("id") != F.col("owner"))
-        .groupBy("id")
+        .where(~F.col("id").eqNullSafe(owner["id"]) | (F.col("version") != owner["version"]))
+        .groupBy("id", "version")
         .agg(F.sort_array(F.collect_set("pos")).alias("_removed"))
-        .withColumnRenamed("id", "_removed_id")
     )
-    keep = [F.col(c) for c in docs.columns if c not in (text_col, "n_removed")]
-    cleaned = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(
-        without_lines(F.col(text_col), F.col("_removed"))
+    keep = [F.col(f"_docs.{c}") for c in docs.columns if c not in (text_col, "n_removed")]
+    cleaned = F.when(F.col("_removed").isNull(), F.col(f"_docs.{text_col}")).otherwise(
+        without_lines(F.col(f"_docs.{text_col}"), F.col("_removed"))
     )
-    return docs.join(removed.hint("shuffle_hash"), F.col(id_col) == F.col("_removed_id"), "left").select(
+    documents = docs.withColumn("_document", F.struct(*_document(id_col, text_col))).alias("_docs")
+    same = F.col("_document.id").eqNullSafe(F.col("_lines.id")) & (F.col("_document.version") == F.col("_lines.version"))
+    return documents.join(removed.hint("shuffle_hash").alias("_lines"), same, "left").select(
         *keep,
         cleaned.alias(text_col),
         F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).alias("n_removed"),

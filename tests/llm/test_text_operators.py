@@ -8,6 +8,7 @@ from re import _constants, _parser
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sceneflow.llm import bpe_automaton, language_id, license_scan, token_files
@@ -184,8 +185,18 @@ def test_language_model_tells_languages_apart_and_rejects_texts_without_letters(
     right = sum(got[i].lang == k for i, (_, k) in enumerate(rows[180:]))
     assert right >= 0.95 * 60
     assert all((got[i].lang, got[i].score, got[i].accepted) == ("und", 0.0, False) for i in (60, 61, 62))
-    with pytest.raises(ValueError):
-        language_id.fit([], [])
+    foreign = ["".join(random.Random(i).choices("bcdfghjklmnpqrstvwxz     ", k=200)) for i in range(40)]  # made-up noise
+    foreign += ["Η γρήγορη αλεπού πηδάει πάνω από το σκυλί και φεύγει", "Быстрая лиса прыгает через собаку и убегает в лес"]
+    assert not any(r.accepted for r in language_id.identify_languages(frame(spark, foreign), model).collect())
+    assert sum(got[i].accepted for i in range(60)) >= 59
+
+
+def test_without_labelled_texts_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
+    model = language_id.train_language_model(docs)
+    got = [tuple(r) for r in language_id.identify_languages(docs, model).collect()]
+    assert got == [(1, "und", 0.0, False), (2, "und", 0.0, False)]
+    assert language_id.identify_languages(docs.where("false"), model).count() == 0
 
 
 def test_licences_keep_the_most_telling_detection(spark):
@@ -285,3 +296,30 @@ def test_short_texts_at_the_threshold_are_linked(spark):
         texts += [" ".join(words[:7]), " ".join(words)]
     found = near_duplicates(frame(spark, texts), percent=80, shingle=4)
     assert found.where("component_id != doc_id - doc_id % 2").count() == 0
+
+
+def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
+    rows = [(i, f"shared\nown {i}", f"site{i}") for i in range(6)]
+    rows += [(9, "only here A\nshared", "a"), (9, "shared\nonly here B", "b"), (None, "no id\nshared", "c"), (None, "shared", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("id", F.lit("x"))
+    got = remove_repeated_lines(docs).collect()
+    assert {r.text for r in got if r.doc_id == 9} == {"only here A", "only here B"}
+    assert sorted(r.text for r in got if r.doc_id is None) == ["", "no id"]
+    assert [r.text for r in got if r.doc_id == 0] == ["shared\nown 0"] and {r.id for r in got} == {"x"}
+
+
+def test_links_within_a_large_group_of_loose_copies(spark):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    copies = []
+    for i in range(160):  # most are too far from the text they were made from to be linked with it
+        copy = list(copies[rng.randrange(len(copies))] if copies and i % 3 == 0 else base)
+        for _ in range(rng.randrange(3, 12) if i % 3 else 1):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(400)}"
+        copies.append(copy + ["end"] * (i % 2))
+    sets = [{tuple(c[i : i + 4]) for i in range(len(c) - 3)} for c in copies]
+    linked = [(i, j) for i in range(160) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    found = near_duplicates(frame(spark, [" ".join(c) for c in copies]), percent=80, shingle=4).collect()
+    expected = roots(linked, range(160))
+    assert 20 < len(set(expected.values())) < 140
+    assert {r.doc_id: r.component_id for r in found} == expected
