@@ -19,11 +19,6 @@ from sceneflow.llm.queries import BYTE_TOKENIZER, tokenizer_path
 from sceneflow.llm.text import saved
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; the list is written first, so a short one is broadcast."""
-    return docs.join(saved(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and those whose language the model cannot tell."""
     model = train_language_model(docs)
@@ -53,9 +48,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which a twentieth or more are benchmark passages."""
-    overlap = benchmark_overlap(docs, spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
-    return _without(docs, overlap.where(is_contaminated(F.col("n_hit"), F.col("n_words"))))
+    """Drop documents of which a twentieth or more are benchmark passages.
+
+    Texts are judged, not ids, so a null or repeated id makes no difference.
+    """
+    judged = docs.withColumn("_text", F.struct(F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")))
+    benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    overlap = benchmark_overlap(judged, benchmark, id_col="_text")
+    # The list is written first, so that a short one is broadcast.
+    dropped = saved(overlap.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("_text").distinct(), "dropped")
+    return judged.join(dropped, "_text", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
