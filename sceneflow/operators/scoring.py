@@ -145,6 +145,33 @@ def image_logits(images: DataFrame, bank, treatments: list[tuple[str, str]], kee
     return source.mapInArrow(run, schema)
 
 
+def vector_logits(rows: DataFrame, bank, features: str) -> DataFrame:
+    """Every model of ``bank`` on every vector of its input length.
+
+    Gives the other columns of ``rows``, ``candidate`` (the model's name) and ``logits``.
+    """
+    keep = [c for c in rows.columns if c != features]
+    added = {"candidate": T.StringType(), "logits": T.ArrayType(T.DoubleType())}
+    schema = T.StructType([*(rows.schema[c] for c in keep), *(T.StructField(n, t) for n, t in added.items())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = {name: (kind, size, nn.unflatten(w, shapes)) for name, (kind, size, w, shapes) in bank.value.items()}
+        for batch in batches:
+            for start in range(0, len(batch), SCORED_ROWS_PER_BATCH):
+                part = batch.slice(start, SCORED_ROWS_PER_BATCH)
+                lengths = np.diff(np.asarray(part.column(features).offsets))
+                for name, (kind, size, params) in models.items():
+                    fits = part.filter(pa.array(lengths == size * size * 3))
+                    if len(fits):
+                        x = np.asarray(fits.column(features).flatten(), np.float64).reshape(len(fits), -1)
+                        logits = pa.array(list(nn.logits(kind, params, x, size)), pa.list_(pa.float64()))
+                        columns = [*(fits.column(c) for c in keep), pa.array([name] * len(fits)), logits]
+                        yield pa.RecordBatch.from_arrays(columns, [*keep, *added])
+
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def score_columns(logits: Column, labels: Column, double_softmax: bool = False) -> list[Column]:
     """prediction, label_name, confidence and probabilities from logits, in that order."""
     p = softmax(logits)
@@ -191,9 +218,13 @@ def score_requests(
     double_softmax: bool = False,
     default: str = DEFAULT_MODEL,
     max_params: int = MAX_BROADCAST_PARAMS,
+    temperatures: DataFrame | None = None,
 ) -> DataFrame:
     """Resolve, validate and score; one output row per request row.
 
+    ``temperatures`` (model_name, temperature), one row per model, calibrate the
+    probabilities; see ``sceneflow.plans.calibration``.
+
     Output: ``keep`` columns, model_name, status, error, prediction,
     label_name, confidence, probabilities (null unless status 200).
     """
@@ -213,7 +244,11 @@ def score_requests(
         part = _logits_stage(rows, load_model_bank(spark, store, group), features, "model_name", "_score")
         scored = scored.union(part) if scored else part
     ok = F.col("status") == 200
-    cols = score_columns(F.col("logits"), F.col("labels"), double_softmax)
+    logits = F.col("logits")
+    if temperatures is not None:
+        scored = scored.join(broadcast_if_small(temperatures.select("model_name", "temperature")), "model_name", "left")
+        logits = F.transform(logits, lambda z: z / F.coalesce("temperature", F.lit(1.0)))
+    cols = score_columns(logits, F.col("labels"), double_softmax)
     names = ["prediction", "label_name", "confidence", "probabilities"]
     return scored.select(
         *keep,

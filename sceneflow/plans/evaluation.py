@@ -35,15 +35,21 @@ def model_entry(store: DataFrame, model: str) -> dict:
 def held_out_logits(
     spark: SparkSession, images: DataFrame, store: DataFrame, models: DataFrame, treatments: list[tuple[str, str]]
 ) -> DataFrame:
-    """(image_id, label_txt, model_name, labels, truth, logits) for the test images that each of ``models`` knows.
+    """``labelled_logits`` of the test images."""
+    return labelled_logits(spark, images.where(F.col("split") == "test"), store, models, treatments)
+
+
+def labelled_logits(
+    spark: SparkSession, images: DataFrame, store: DataFrame, models: DataFrame, treatments: list[tuple[str, str]]
+) -> DataFrame:
+    """(image_id, split, label_txt, model_name, labels, truth, logits) for the images whose label each of ``models`` knows.
 
     ``models`` (model_name) that do not load are left out. Only models that are too
     large together for one broadcast take more than one pass over the images.
     """
-    test = images.where(F.col("split") == "test")
     scored = None
     for group in S.model_groups(store, models) or [[]]:
-        part = S.image_logits(test, S.load_model_bank(spark, store, group), treatments, ["image_id", "label_txt"])
+        part = S.image_logits(images, S.load_model_bank(spark, store, group), treatments, ["image_id", "split", "label_txt"])
         scored = scored.union(part) if scored else part
     labels = broadcast_if_small(current_models(store).where("loaded").select("model_name", "labels"))
     truth = (F.array_position("labels", F.col("label_txt")) - 1).cast("int")

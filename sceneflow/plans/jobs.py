@@ -31,6 +31,7 @@ from sceneflow.operators import history as H
 from sceneflow.operators import log_reports as R
 from sceneflow.operators import scoring as S
 from sceneflow.operators.labels import decode_labels
+from sceneflow.plans.serving import replay_requests
 from sceneflow.sources import model_store as M
 from sceneflow.sources import prediction_log as P
 
@@ -228,6 +229,10 @@ def request_status_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return serve_scores(spark, folder).groupBy("model_name", "status").agg(F.count("*").alias("n"))
 
 
+def replay_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    return replay_requests(spark, table(spark, folder, "feature_requests"), store_of(spark, folder))
+
+
 # ---------------------------------------------------------------- training history
 
 

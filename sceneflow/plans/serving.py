@@ -18,6 +18,7 @@ from sceneflow.functions import DEFAULT_MODEL, normalize_path, utc_timestamp
 from sceneflow.operators import scoring as S
 from sceneflow.operators.labels import names_array
 from sceneflow.operators.pixels import transform_images
+from sceneflow.session import broadcast_if_small, new_scratch
 from sceneflow.sources import model_store as M
 from sceneflow.sources import prediction_log as P
 
@@ -47,6 +48,38 @@ def serve_feature_requests(
     return results
 
 
+def replay_requests(spark: SparkSession, requests: DataFrame, store: DataFrame, max_params: int = S.MAX_BROADCAST_PARAMS) -> DataFrame:
+    """How the answers to past requests would change if another model took over.
+
+    Every accepted request without null, NaN or infinite features is scored again by all
+    loadable models of its vector length. One row per answering model, its class name, other
+    model (``candidate``) and that one's class name: the number ``n`` of requests and the
+    mean confidence of both models. Classes are compared by name, as models order them
+    differently. Repeated requests count each time.
+    """
+    unusable = F.exists("features", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+    usable = requests.where(F.col("features").isNotNull() & ~unusable).withColumn("vector", F.col("features"))
+    answered = S.score_requests(spark, usable, store, keep=["vector"], max_params=max_params).where("status = 200")
+    answered = answered.select("model_name", "label_name", "confidence", "vector")
+    models = M.current_models(store).where("loaded").select(F.col("model_name").alias("candidate"), "labels")
+    groups = S.model_groups(store, models.select(F.col("candidate").alias("model_name")), max_params)
+    if len(groups) > 1:
+        path = new_scratch(spark, "answered-requests")
+        answered.write.parquet(path)
+        answered = spark.read.parquet(path)
+    logits = None
+    for group in groups or [[]]:
+        part = S.vector_logits(answered, S.load_model_bank(spark, store, group), "vector")
+        logits = logits.union(part) if logits else part
+    _, label, sureness, _ = S.score_columns(F.col("logits"), F.col("labels"))
+    return (
+        logits.join(broadcast_if_small(models), "candidate")
+        .select("model_name", "label_name", "candidate", label.alias("candidate_label"), "confidence", sureness.alias("other"))
+        .groupBy("model_name", "label_name", "candidate", "candidate_label")
+        .agg(F.count("*").alias("n"), F.avg("confidence").alias("mean_confidence"), F.avg("other").alias("mean_candidate_confidence"))
+    )
+
+
 def _model_settings(store: DataFrame, model: str) -> dict | None:
     """Input size, labels, loadability and preprocessing of one model (one small row)."""
     row = (
@@ -146,6 +179,13 @@ def upload_prediction_mix(results: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("day")))
 
 
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    """(image_id, label_txt): what the latest review of each upload says, the greatest id on a tie."""
+    return reviews.groupBy(normalize_path("path").alias("image_id")).agg(
+        F.max_by("label_txt", F.struct("reviewed_at", "review_id")).alias("label_txt")
+    )
+
+
 def upload_accuracy(results: DataFrame, reviews: DataFrame, labels: list[str]) -> DataFrame:
     """How often the model was right on accepted uploads, per upload day.
 
@@ -153,9 +193,7 @@ def upload_accuracy(results: DataFrame, reviews: DataFrame, labels: list[str]) -
     people gave; an upload's latest review counts, the greatest id on a tie. A
     label outside ``labels``, or null, leaves the upload without a truth.
     """
-    latest = reviews.groupBy(normalize_path("path").alias("image_id")).agg(
-        F.max_by("label_txt", F.struct("reviewed_at", "review_id")).alias("label_txt")
-    )
+    latest = latest_reviews(reviews)
     position = F.array_position(names_array(labels), F.col("label_txt")) - 1
     truth = F.when(position >= 0, position)
     scored = results.where("status = 200").select("image_id", "prediction").join(latest, "image_id", "left")

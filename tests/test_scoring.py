@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sceneflow.operators import metrics as MT
 from sceneflow.operators import nn
 from sceneflow.operators import scoring as S
+from sceneflow.plans.serving import replay_requests
 from sceneflow.sources import model_store as M
 
 
@@ -75,3 +76,36 @@ def test_log_loss_example_and_full_confusion_grid(spark):
     assert len(grid) == 9 and sum(grid.values()) == 4 and grid[(1, 0)] == 2 and grid[(2, 2)] == 0
     assert MT.accuracy(scored).first()["accuracy"] == 0.5
     assert MT.accuracy(scored.where(F.lit(False))).first()["accuracy"] is None
+
+
+def test_requests_are_replayed_by_every_model_of_their_length(spark):
+    rng = np.random.default_rng(9)
+    at = dt.datetime(2024, 3, 1)
+    names = {"a": ["Sea", "Forest"], "b": ["Forest", "Sea"], "large": ["Sea"]}
+    sizes = {"a": 2, "b": 2, "large": 3}
+    weights = {n: rng.normal(size=(3 * sizes[n] ** 2 + 1) * len(names[n])) for n in names}
+    store = None
+    for n, labels in names.items():
+        row = M.model_row(spark, n, "mlp", sizes[n], [3 * sizes[n] ** 2, len(labels)], labels, weights[n].tolist(), {}, at)
+        store = row if store is None else store.unionByName(row)
+    x = rng.normal(size=(20, 12))
+    asked = [(x[i % 15].tolist(), "ab"[i % 2]) for i in range(20)] + [(rng.normal(size=27).tolist(), "large")]
+    asked += [([math.nan] * 12, "a"), ([math.inf] + [0.0] * 11, "a"), ([None] * 12, "a"), (None, "a"), ([0.0] * 27, "a"), ([0.0] * 12, "gone")]
+    requests = spark.createDataFrame(asked, "features array<double>, model_name string")
+
+    def answer(model, v):
+        shapes = nn.mlp_shapes([len(v), len(names[model])])
+        p = nn.softmax_rows(nn.mlp_logits(nn.unflatten(weights[model], shapes), np.array([v])))[0]
+        return names[model][int(p.argmax())], p.max()
+
+    expected = {}
+    for v, model in asked[:21]:
+        for other in names:
+            if 3 * sizes[other] ** 2 == len(v):
+                (label, own), (label2, second) = answer(model, v), answer(other, v)
+                expected.setdefault((model, label, other, label2), []).append((own, second))
+    for max_params in (S.MAX_BROADCAST_PARAMS, 1):  # all models in one pass, or one in each
+        found = {tuple(r)[:4]: tuple(r)[4:] for r in replay_requests(spark, requests, store, max_params).collect()}
+        assert found.keys() == expected.keys()
+        for key, pairs in expected.items():
+            assert found[key][0] == len(pairs) and np.allclose(found[key][1:], np.mean(pairs, axis=0))

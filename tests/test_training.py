@@ -150,3 +150,33 @@ def test_each_training_is_a_run_of_its_own_and_a_retry_is_not(spark):
     assert H.read_training_runs(spark, runs).count() == 3
     assert spark.read.parquet(history).select("run_id").distinct().count() == 3
     assert M.latest_models(M.load_store(spark, store)).first()["labels"] == ["Bright", "Dark"]
+
+
+def test_retrained_models_must_beat_the_current_one(spark):
+    store, history, runs = (new_scratch(spark, n) for n in ("store", "history", "runs"))
+
+    def flat(level):
+        return bytes([level] * 300)
+
+    rows = [(f"train/{c}/{i}", "train", c, True, 10, 10, 3, flat(v + i)) for c, v in (("Dark", 20), ("Bright", 200)) for i in range(12)]
+    rows += [(f"test/{c}/{i}", "test", c, True, 10, 10, 3, flat(v + i)) for c, v in (("Dark", 25), ("Bright", 205), ("Fog", 90)) for i in range(4)]
+    rows += [(f"uploads/{i}", "uploads", None, True, 10, 10, 3, flat(20 + i)) for i in range(5)] + [("uploads/x", "uploads", None, False, None, None, None, None)]
+    said = [("0", "Dark"), ("1", "Dark"), ("2", "dark"), ("3", None), ("x", "Dark"), ("gone", "Dark")]
+    reviews = spark.createDataFrame([(i, f"uploads/{n}", c, TR.utc_now()) for i, (n, c) in enumerate(said)], "review_id int, path string, label_txt string, reviewed_at timestamp_ntz")
+    images = spark.createDataFrame(rows, IMAGE_SCHEMA)
+
+    def retrain(**settings):
+        found = TR.retrain_with_uploads(spark, images, reviews, store, history, runs, model="m", size=10, batch_size=4, **settings).collect()
+        return {r.candidate: r for r in found}
+
+    M.save_model(M.model_row(spark, "m", "cnn", 10, None, ["Dark", "Bright"], [0.0] * 3, {}, TR.utc_now()), store)
+    first = retrain(epochs=8)  # the stored model does not load
+    assert first["retrained"].chosen and not first["current"].chosen and first["current"].test_accuracy is None
+    assert (first["retrained"].n_uploads, first["retrained"].n_test) == (2, 8)
+    assert first["retrained"].n_train == 24 - 5
+    second = retrain(epochs=1, seed=7)
+    assert second["current"].test_accuracy == first["retrained"].test_accuracy and second["current"].test_loss == first["retrained"].test_loss
+    better = second["retrained"].test_accuracy > second["current"].test_accuracy
+    assert second["retrained"].chosen == better and second["current"].chosen != better
+    assert M.load_store(spark, store).count() == 2 + better
+    assert {r.test_accuracy for r in H.read_training_runs(spark, runs).collect()} == {first["retrained"].test_accuracy, second["retrained"].test_accuracy}
