@@ -10,20 +10,27 @@ leave the committer's ``_SUCCESS`` marker; a failed write raises.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sceneflow.operators import images as I
 from sceneflow.operators import labels as L
 from sceneflow.operators import splits as SP
+from sceneflow.operators.pixels import transform_images
 from sceneflow.session import broadcast_if_small, new_scratch
-from sceneflow.sources.files import is_png_or_jpeg
+from sceneflow.sources.files import is_png_or_jpeg, read_images, with_path_columns
 from sceneflow.sources.shared_files import exists
 
 FEATURE_COLUMNS = ["image_id", "split", "label_txt", "label", "features"]
 
 # Readers hold at most one row group at a time, and a row of 150 x 150 pixels takes 540 KB.
 ROWS_PER_GROUP = 64
+# Files that a refresh opens by name. Spark's own listing of a folder holds more of them in
+# the driver.
+MAX_LISTED_PATHS = 50_000
 
 
 def image_list(images: DataFrame) -> DataFrame:
@@ -173,5 +180,100 @@ def prepare_and_write(
     }
 
 
+def _paths(changed: DataFrame) -> list[str] | None:
+    """The paths as patterns that match only themselves, or None if they are many."""
+    rows = changed.select("path").limit(MAX_LISTED_PATHS + 1).collect()
+    return None if len(rows) > MAX_LISTED_PATHS else [re.sub(r"([\\\[\]{}*?])", r"\\\1", r["path"]) for r in rows]
+
+
+def read_changed_images(spark: SparkSession, root: str, changed: DataFrame) -> DataFrame:
+    """Decoded images of the files ``changed`` (path) under ``root``.
+
+    Up to ``MAX_LISTED_PATHS`` files are opened one by one. For more, the whole folder is
+    read, which costs time but gives the same rows.
+    """
+    paths = _paths(changed)
+    if paths == []:
+        return with_path_columns(read_images(spark, root)).where("false")
+    if paths is None:
+        return with_path_columns(read_images(spark, root).join(changed.select("path"), "path", "left_semi"))
+    return with_path_columns(read_images(spark, paths))
+
+
+def refresh_dataset(
+    files: DataFrame,
+    read: Callable[[DataFrame], DataFrame],
+    target: str,
+    previous: str | None = None,
+    size: int = 150,
+    on_unseen: str = "error",
+    resample: str = "nearest",
+    alpha: str = "black",
+) -> DataFrame:
+    """Bring prepared tables up to date with a new listing, preparing only what changed.
+
+    ``files`` is the current listing with contents, and ``read`` gives the decoded images
+    of a table of its paths (see ``read_changed_images``). ``previous`` is the target of an
+    earlier refresh with the same settings; without it everything is new. Files are compared
+    by a checksum of their bytes, since copied files carry old times.
+
+    Features of unchanged images are copied. Deleted images are left out. The label index
+    is fitted anew, so an unchanged image can get another label. The result is written to
+    ``target``, a new folder, so that readers of ``previous`` are not disturbed and an
+    interrupted refresh can be repeated. Returns the rows with ``change``: 'added',
+    'replaced' or 'kept'.
+    """
+    spark = files.sparkSession
+    treatment = {"size": int(size), "resample": resample, "alpha": alpha}
+    if previous is not None:
+        before = spark.read.parquet(f"{previous}/settings").first().asDict()
+        if before != treatment:
+            raise ValueError(f"{previous} was prepared with {before}")
+        known = spark.read.parquet(f"{previous}/files").select("image_id", F.col("digest").alias("old"), F.col("valid").alias("was_valid"))
+    else:
+        known = spark.createDataFrame([], "image_id string, old string, was_valid boolean")
+    listing = files.where(F.col("split").isin(*I.LABELLED_SPLITS)).select(
+        "path", "image_id", "split", "label_txt", F.sha2("content", 256).alias("digest")
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("old") != F.col("digest"), "replaced").otherwise("kept")
+    path = new_scratch(spark, "listing")
+    listing.join(known, "image_id", "left").withColumn("change", change).drop("old").write.parquet(path)
+    listing = spark.read.parquet(path)
+
+    changed = listing.where("change != 'kept'")
+    images = read(changed.select("path"))
+    fresh_path = new_scratch(spark, "fresh-features")
+    fresh = transform_images(images, "features", keep=["image_id"], size=size, resample=resample, alpha=alpha, keep_invalid=True)
+    fresh.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(fresh_path)
+    fresh = spark.read.parquet(fresh_path)
+
+    decoded = fresh.select("image_id", F.col("features").isNotNull().alias("decoded"))
+    valid = F.when(F.col("change") == "kept", F.col("was_valid")).otherwise(F.coalesce("decoded", F.lit(False)))
+    listed = listing.join(decoded, "image_id", "left").select("image_id", "split", "label_txt", "digest", "change", valid.alias("valid"))
+    listed.write.mode("overwrite").parquet(f"{target}/files")
+    listed = spark.read.parquet(f"{target}/files")
+    index = label_index(listed)
+    check_labels(listed, index, on_unseen)
+    index.coalesce(1).write.mode("overwrite").parquet(f"{target}/labels")
+
+    columns = ["image_id", "split", "label_txt", "features", "change"]
+    new = fresh.where("features IS NOT NULL").join(broadcast_if_small(listed.drop("valid", "digest")), "image_id")
+    rows = new.select(columns)
+    if previous is not None:
+        # Most images stay, so those that do not are the shorter list.
+        kept_ids = listed.where("change = 'kept'").select("image_id")
+        gone = known.select("image_id").join(kept_ids, "image_id", "left_anti")
+        old = read_features(spark, f"{previous}/features", ["image_id", "split", "label_txt", "features"])
+        rows = rows.unionByName(old.join(broadcast_if_small(gone), "image_id", "left_anti").withColumn("change", F.lit("kept")))
+    lookup = broadcast_if_small(index.select("label_txt", F.col("label").cast("double").alias("label")))
+    rows = rows.join(lookup, "label_txt", "left").select(*FEATURE_COLUMNS, "change")
+    writer = rows.write.mode("overwrite").option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+    writer.partitionBy("split").parquet(f"{target}/features")
+    # Written last: a target without it is unfinished.
+    settings = spark.createDataFrame([tuple(treatment.values())], "size int, resample string, alpha string")
+    settings.coalesce(1).write.mode("overwrite").parquet(f"{target}/settings")
+    return read_features(spark, f"{target}/features", [*FEATURE_COLUMNS, "change"])
+
+
 def read_prepared(spark: SparkSession, target: str, report: dict | None = None) -> DataFrame:
     return read_features(spark, (report or {}).get("features", f"{target}/features"))

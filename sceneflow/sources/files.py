@@ -93,8 +93,8 @@ def images_from_source(df: DataFrame) -> DataFrame:
     )
 
 
-def read_images(spark: SparkSession, root: str) -> DataFrame:
-    """Decode every file under ``root`` with the JVM image source (PNG, JPEG).
+def read_images(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Decode every file under ``root`` (or several folders or files) with the JVM image source (PNG, JPEG).
 
     Rasters come as BGR(A) or single-channel bytes, row-major; gray with alpha
     loses its alpha. Invalid files keep a row with ``valid`` false.
