@@ -1,10 +1,13 @@
 """Streams over small made-up requests and training epochs."""
 
 import datetime as dt
+import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from sceneflow.operators import history as H
 from sceneflow.session import new_scratch
 from sceneflow.sources import model_store as M
 from sceneflow.sources import prediction_log as P
@@ -54,3 +57,22 @@ def test_streams_share_a_log(spark, store):
         list(pool.map(serve, range(3)))
     ids = [r.id for r in P.load_log(spark, log).collect()]
     assert len(ids) == len(set(ids)) == 36
+
+
+def test_early_stopping_follows_resumed_runs(spark):
+    rng = random.Random(4)
+    folder, results, checkpoint = (new_scratch(spark, n) for n in ("in", "out", "ckpt"))
+    start, logged = dt.datetime(2024, 5, 1), []
+    for part in range(5):
+        rows = []
+        for _ in range(60):  # epochs of twelve runs in any order, many of them logged again
+            loss = rng.choice([None, math.nan, 0.5, rng.random()])
+            at = start + dt.timedelta(minutes=len(logged) + len(rows))
+            rows.append((rng.randrange(12), "m", rng.randrange(1, 11), 1.0, 0.5, loss, 0.5, at))
+        logged += rows
+        spark.createDataFrame(rows, ST.EPOCH_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        if part in (1, 4):
+            ST.early_stopping_stream(spark, folder, results, checkpoint)
+            history = H.training_history(spark.createDataFrame(logged, ST.EPOCH_SCHEMA))
+            expected = sorted(tuple(r) for r in H.early_stopping(history).collect())
+            assert sorted(tuple(r) for r in ST.read_early_stopping(spark, results).collect()) == expected
