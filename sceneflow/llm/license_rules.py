@@ -129,6 +129,51 @@ gpl | redistribute | this program is free software you can redistribute it and o
 lgpl | redistribute | this library is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license
 agpl-3.0 | affero | under the terms of the gnu affero general public license as published by the free software foundation
 mpl-2.0 | mozilla | this source code form is subject to the terms of the mozilla public license v 2 0
+apache-1.1 | apache | redistribution if any must include the following acknowledge?ment this product includes software developed by the apache software foundation
+apache-2.0 | contributor | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce
+artistic-1.0 | artistic | such that the copyright holder maintains some semblance of artistic control
+artistic-2.0 | package | this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed
+agpl-3.0 | affero | the gnu affero general public license is a free copyleft license for software and other kinds of works
+beerware | beer | you think this stuff is worth it you can buy (?:me|us) a beer
+blueoak-1.0.0 | everyone | this license gives everyone as much permission to work with this software as possible
+bsd-3-clause | endorse | neither the names? of(?: [a-z]+){1,12} may be used to endorse or promote products derived from this software without specific prior written permission
+bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+busl-1.1 | licensor | the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work
+cc0-1.0 | affirmer | affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders all of affirmer s copyright and related rights
+cc-by-4.0 | creative | terms and conditions of this creative commons attribution 4 0 international public license
+cc-by-sa-4.0 | creative | terms and conditions of this creative commons attribution sharealike 4 0 international public license
+cc-by-nc-4.0 | creative | terms and conditions of this creative commons attribution noncommercial 4 0 international public license
+cddl-1.0 | common | the contents of this file are subject to the terms of the common development and distribution license
+elastic-2.0 | licensor | the licensor grants you a non exclusive royalty free worldwide non sublicensable non transferable license to use copy distribute make available and prepare derivative works of the software
+epl-1.0 | eclipse | made available under the terms of the eclipse public license (?:v|v |version )?1 0
+epl-2.0 | eclipse | made available under the terms of the eclipse public license (?:v|v |version )?2 0
+epl | eclipse | the accompanying program is provided under the terms of this eclipse public license
+eupl-1.2 | european | this european union public licence the eupl applies to the work
+gfdl-1.3 | manual | the purpose of this license is to make a manual textbook or other functional and useful document free
+gpl-2.0 | freedom | the licenses for most software are designed to take away your freedom to share and change it
+gpl-2.0 | general | gnu general public license as published by the free software foundation (?:either )?version 2
+gpl-3.0 | copyleft | the gnu general public license is a free copyleft license for software and other kinds of works
+gpl-3.0 | general | gnu general public license as published by the free software foundation (?:either )?version 3
+hpnd | hereby | permission to use copy modify and distribute this software and its documentation for any purpose (?:and )?without fee is hereby granted
+json | evil | the software shall be used for good not evil
+lgpl-2.1 | lesser | this license the lesser general public license applies to some specially designated software packages
+lgpl-3.0 | lesser | this version of the gnu lesser general public license incorporates the terms and conditions of version 3
+lppl-1.3c | latex | distributed and or modified under the conditions of the latex project public license
+mpl-1.1 | mozilla | the contents of this file are subject to the mozilla public license version 1 1
+ms-pl | contributor | each contributor grants you a non exclusive worldwide royalty free copyright license to reproduce its contribution
+mulan-2.0 | mulan | you can use this software according to the terms and conditions of the mulan psl v2
+ncsa | deal | to deal with the software without restriction including without limitation the rights to use
+odbl-1.0 | database | the licensor grants to you a worldwide royalty free non exclusive terminable but only under section 9 license to use the database
+ofl-1.1 | font | the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects
+openssl | openssl | redistributions of any form whatsoever must retain the following acknowledgment this product includes software developed by the openssl project
+postgresql | agreement | for any purpose without fee and without a written agreement is hereby granted provided that the above copyright notice and this paragraph
+psf-2.0 | python | psf is making python available to licensee on an as is basis
+sspl-1.0 | service | you must make the service source code available via network download to everyone at no charge under the terms of this license
+unicode | unicode | permission is hereby granted free of charge to any person obtaining a copy of the unicode data files
+upl-1.0 | condition | subject to the condition set forth below permission is hereby granted to any person obtaining a copy of this software associated documentation
+vim | vim | there are no restrictions on distributing unmodified copies of vim except that they must include this license text
+w3c | royalty | with or without modification for any purpose and without fee or royalty is hereby granted
+wtfpl | verbatim | copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed
 public-domain | domain | (?:released|placed|dedicated)(?: in)?(?:to| to) the public domain
 proprietary | rights | all rights reserved(?: [a-z]+){0,12} (?:confidential|proprietary)
 """

@@ -24,7 +24,8 @@ PHRASES = {b"mit license": "mit", b"apache license": "apache", b"general public
 SIGNS = (
     b"licen", b"gpl", b" psl ", b"cc0", b" cc by ", b"creative commons", b"permission", b"redistribut", b"domain",
     b"warranty", b"rights", b"released under", b"distributed under", b"available under", b"published under",
-    b"provided under", b"covered under", b"wtfpl",
+    b"provided under", b"covered under", b"wtfpl", b"artistic control", b" a beer", b"advertising materials", b"good not evil",
+    b"without fee",
 )
 
 # Upper-case ASCII letters become lower-case, other ASCII except digits a space.
