@@ -110,8 +110,8 @@ def near_vectors(
     ``min_cosine`` in double precision. Vectors that are null, empty, zero or
     hold null or non-finite components, and rows without a label, are linked
     with nothing. Equal vectors are compared once and counted with their
-    number, so a vector on a third of all rows forms no pairs. Rows that repeat
-    an id are taken as separate vectors of one component.
+    number, so a vector on a third of all rows forms no pairs. Every row is a vector
+    of its own, also if it repeats an id or has none.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -128,14 +128,13 @@ def near_vectors(
         F.xxhash64(label_col).alias("label"),
         F.when(F.coalesce(usable, F.lit(False)), F.transform(x, lambda v: v + F.lit(0.0))).alias("x"),
     )
-    keyed = saved(
-        rows.withColumn("h1", F.xxhash64("label", "x")).withColumn("h2", F.xxhash64(F.lit(1), "label", "x")), "vectors"
-    )
+    hashes = {"h1": F.xxhash64("label", "x"), "h2": F.xxhash64(F.lit(1), "label", "x")}
+    keyed = saved(rows.withColumns({"row": F.monotonically_increasing_id(), **hashes}), "vectors")
     good = keyed.where("x is not null")
-    classes = good.groupBy("h1", "h2").agg(F.min("id").alias("rep"), F.count("*").alias("n"))
-    distinct = saved(
-        good.join(classes, ["h1", "h2"]).where("id = rep").dropDuplicates(["id"]).select("id", "label", "x", "n"), "distinct-vectors"
-    )
+    classes = good.groupBy("h1", "h2").agg(F.min("row").alias("rep"), F.min("id").alias("first_id"), F.count("*").alias("n"))
+    # From here on, distinct vectors go by the number of their first row.
+    distinct = good.join(classes, ["h1", "h2"]).where("row = rep").select(F.col("row").alias("id"), "label", "x", "n")
+    distinct = saved(distinct, "distinct-vectors")
     filters = distinct.select("id", "x").mapInArrow(_filters, "id bigint, dim int, filter int, best boolean")
     filters = saved(filters.join(distinct.select("id", "label"), "id"), "filters")
     a, b = filters.where("best").alias("a"), filters.alias("b")
@@ -164,10 +163,13 @@ def near_vectors(
         .select(
             "h1",
             "h2",
+            "first_id",
             (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-            F.coalesce("component_id", "rep").alias("component_id"),
+            F.coalesce("component_id", "rep").alias("component"),
         )
     )
+    names = found.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    found = found.join(names, "component")
     alone = keyed.where("x is null").select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
     return (
         good.select("id", "h1", "h2").join(found, ["h1", "h2"]).select("id", "n_links", "component_id").union(alone)

@@ -323,3 +323,12 @@ def test_links_within_a_large_group_of_loose_copies(spark):
     expected = roots(linked, range(160))
     assert 20 < len(set(expected.values())) < 140
     assert {r.doc_id: r.component_id for r in found} == expected
+
+
+def test_vectors_that_share_an_id_are_counted_apart(spark):
+    a, b = [1.0, 0.0, 0.0, 0.0, 0.0], [0.0, 1.0, 0.0, 0.0, 0.0]
+    near = [1.0, 0.01, 0.0, 0.0, 0.0]
+    rows = [(5, a, 1), (5, b, 1), (3, near, 1), (9, b, 1), (None, b, 1), (7, a, None)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    got = sorted(((r.vec_id, r.n_links, r.component_id) for r in found), key=str)
+    assert got == sorted([(5, 1, 3), (5, 2, 5), (3, 1, 3), (9, 2, 5), (None, 2, 5), (7, 0, 7)], key=str)
