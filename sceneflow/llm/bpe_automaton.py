@@ -14,7 +14,6 @@ Decoding emits the arc labels, the bytes of each token.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from sceneflow.llm.pieces import PieceIds, blocks, byte_letters, once_per_process, signs_after_letters
+from sceneflow.llm.pieces import PieceIds, blocks, byte_letters, signs_after_letters
 from sceneflow.session import ship_package
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -232,11 +231,15 @@ def encode_documents(
     With ``decode`` there is a column ``decoded``, the text that the ids give back.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-    name = uuid.uuid4().hex
+    # The encoder stays with the broadcast value, for all tasks of a worker that use it. A
+    # worker drops both at its first task of other work.
+    shared = docs.sparkSession.sparkContext.broadcast({"automaton": automaton})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = once_per_process(name, lambda: Encoder(shared.value))
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept["automaton"])
+        encoder = kept["encoder"]
         for batch in batches:
             done = 0
             for block in blocks([t or b"" for t in batch.column(1).to_pylist()]):
@@ -245,7 +248,7 @@ def encode_documents(
                 lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
                 columns = {"id": batch.column(0).slice(done, len(block)), "ids": lists}
                 if decode:
-                    texts = [decode_ids(i, shared.value).decode("utf-8", "replace") for i in ids]
+                    texts = [decode_ids(i, kept["automaton"]).decode("utf-8", "replace") for i in ids]
                     columns["decoded"] = pa.array(texts, pa.string())
                 yield pa.RecordBatch.from_pydict(columns)
                 done += len(block)
