@@ -29,6 +29,10 @@ from pyspark.sql.functions import pandas_udf
 from sceneflow.llm.pieces import PieceIds, blocks, byte_letters, signs_after_letters
 from sceneflow.session import ship_package
 
+# Distinct pieces that an encoder remembers, and rows it works on at once.
+MAX_WORDS = 250_000
+SLICE = 1000
+
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # How byte-level BPE splits text into words before merging.
 WORDS = regex.compile(
@@ -137,7 +141,7 @@ class Encoder:
                 for b in reversed(label):
                     node = node.setdefault(b, {})
                 node[-1] = t
-        self.known = PieceIds(self._encode_pieces, word_begins)
+        self.known = PieceIds(self._encode_pieces, word_begins, MAX_WORDS)
 
     def encode_words(self, words: list[str]) -> dict[str, list[int]]:
         """Token ids of pre-split words.
@@ -240,7 +244,7 @@ def encode_documents(
         if "encoder" not in kept:
             kept["encoder"] = Encoder(kept["automaton"])
         encoder = kept["encoder"]
-        for batch in batches:
+        for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, len(whole), SLICE)):
             done = 0
             for block in blocks([t or b"" for t in batch.column(1).to_pylist()]):
                 ids = encoder.encode(block)

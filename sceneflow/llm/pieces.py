@@ -55,9 +55,10 @@ class PieceIds(dict):
         self,
         encode: Callable[[list[bytes]], list[Sequence[int]]],
         begins: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        most: int = MAX_PIECES,
     ):
         super().__init__()
-        self.encode, self.begins = encode, begins
+        self.encode, self.begins, self.most = encode, begins, most
         self._reset()
 
     def _reset(self) -> None:
@@ -72,7 +73,7 @@ class PieceIds(dict):
         return row
 
     def _rows(self, pieces: list[bytes]) -> np.ndarray:
-        if len(self) > MAX_PIECES:
+        if len(self) > self.most:
             self._reset()
         rows = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
         if self.new:
