@@ -29,8 +29,7 @@ from pyspark.sql.functions import pandas_udf
 from sceneflow.llm.pieces import PieceIds, blocks, byte_letters, signs_after_letters
 from sceneflow.session import ship_package
 
-# Distinct pieces that an encoder remembers, and rows it works on at once.
-MAX_WORDS = 250_000
+# Rows that are encoded at once.
 SLICE = 1000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -141,7 +140,7 @@ class Encoder:
                 for b in reversed(label):
                     node = node.setdefault(b, {})
                 node[-1] = t
-        self.known = PieceIds(self._encode_pieces, word_begins, MAX_WORDS)
+        self.known = PieceIds(self._encode_pieces, word_begins)
 
     def encode_words(self, words: list[str]) -> dict[str, list[int]]:
         """Token ids of pre-split words.
