@@ -130,7 +130,7 @@ class Encoder:
         # Per token: what may follow it, and where others look up whether it may follow them.
         self.follows = [rows[s] if s >= 0 else b"" for s in automaton.state.tolist()]
         self.byte, self.bit = (automaton.arc >> 3).tolist(), (1 << (automaton.arc & 7)).tolist()
-        self.special = automaton.special
+        self.special, self.labels = automaton.special, automaton.labels
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         # Tokens by their bytes from the last to the first; -1 holds the token.
         self.ending: dict = {}
@@ -217,7 +217,7 @@ def word_begins(byte: np.ndarray, after: np.ndarray) -> np.ndarray:
     return begins
 
 
-def decode_ids(ids: np.ndarray, automaton: Automaton) -> bytes:
+def decode_ids(ids: np.ndarray, automaton: Automaton | Encoder) -> bytes:
     """Text of token ids, special tokens included; unknown ids raise."""
     return b"".join(map(automaton.labels.__getitem__, ids.tolist()))
 
@@ -242,6 +242,7 @@ def encode_documents(
         kept = shared.value
         if "encoder" not in kept:
             kept["encoder"] = Encoder(kept["automaton"])
+            del kept["automaton"]  # the encoder has its own tables
         encoder = kept["encoder"]
         for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, len(whole), SLICE)):
             done = 0
@@ -251,7 +252,7 @@ def encode_documents(
                 lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
                 columns = {"id": batch.column(0).slice(done, len(block)), "ids": lists}
                 if decode:
-                    texts = [decode_ids(i, kept["automaton"]).decode("utf-8", "replace") for i in ids]
+                    texts = [decode_ids(i, encoder).decode("utf-8", "replace") for i in ids]
                     columns["decoded"] = pa.array(texts, pa.string())
                 yield pa.RecordBatch.from_pydict(columns)
                 done += len(block)

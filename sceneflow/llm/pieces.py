@@ -6,14 +6,14 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import regex
 
-# Distinct pieces a process remembers.
-MAX_PIECES = 500_000
+# Distinct pieces a process remembers before it forgets the rare ones.
+MAX_PIECES = 250_000
 
 
 # How tokenizers that drop white space split normalised text into words.
@@ -65,6 +65,20 @@ class PieceIds(dict):
         self.new: list[bytes] = []
         self.flat = np.empty(0, np.int32)
         self.starts = np.zeros(1, np.int64)
+        self.again = np.zeros(0, bool)  # per piece, whether it was met in a second block
+
+    def _forget_rare(self) -> None:
+        """Keep only pieces that were met again, if they are few enough to make room."""
+        keep, lengths = self.again, np.diff(self.starts)
+        if 2 * np.count_nonzero(keep) > MAX_PIECES:
+            self._reset()
+            return
+        pieces = list(compress(self, keep))  # in the order of their rows
+        self.clear()
+        self.update(zip(pieces, range(len(pieces)), strict=True))
+        self.flat = self.flat[np.repeat(keep, lengths)]
+        self.starts = np.concatenate([[0], np.cumsum(lengths[keep])])
+        self.again = np.zeros(len(pieces), bool)
 
     def __missing__(self, piece: bytes) -> int:
         self[piece] = row = len(self.starts) - 1 + len(self.new)
@@ -73,13 +87,16 @@ class PieceIds(dict):
 
     def _rows(self, pieces: list[bytes]) -> np.ndarray:
         if len(self) > MAX_PIECES:
-            self._reset()
+            self._forget_rare()
+        known = len(self)
         rows = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
+        self.again[rows[rows < known]] = True
         if self.new:
             encoded = self.encode(self.new)
             ends = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
             self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
             self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.int32, ends[-1])])
+            self.again = np.append(self.again, np.zeros(len(self.new), bool))
             self.new = []
         return rows
 
@@ -117,7 +134,7 @@ class PieceIds(dict):
         return np.diff(np.concatenate([[0], np.cumsum(lengths)])[first])
 
 
-def blocks(texts: list[bytes], most: int = 1 << 22) -> Iterator[list[bytes]]:
+def blocks(texts: list[bytes], most: int = 1 << 20) -> Iterator[list[bytes]]:
     """Consecutive texts in lists of about ``most`` bytes, which bounds the memory per call."""
     block, size = [], 0
     for text in texts:
