@@ -29,8 +29,9 @@ from pyspark.sql.functions import pandas_udf
 from sceneflow.llm.pieces import PieceIds, blocks, byte_letters, signs_after_letters
 from sceneflow.session import ship_package
 
-# Rows that are encoded at once.
-SLICE = 1000
+# Rows and bytes of text that are encoded at once, and pieces that are remembered. They
+# keep a worker small, since the automaton's tables take memory too.
+SLICE, BLOCK, PIECES = 1000, 1 << 20, 250_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # How byte-level BPE splits text into words before merging.
@@ -140,7 +141,7 @@ class Encoder:
                 for b in reversed(label):
                     node = node.setdefault(b, {})
                 node[-1] = t
-        self.known = PieceIds(self._encode_pieces, word_begins)
+        self.known = PieceIds(self._encode_pieces, word_begins, PIECES)
 
     def encode_words(self, words: list[str]) -> dict[str, list[int]]:
         """Token ids of pre-split words.
@@ -246,7 +247,7 @@ def encode_documents(
         encoder = kept["encoder"]
         for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, len(whole), SLICE)):
             done = 0
-            for block in blocks([t or b"" for t in batch.column(1).to_pylist()]):
+            for block in blocks([t or b"" for t in batch.column(1).to_pylist()], BLOCK):
                 ids = encoder.encode(block)
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))

@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-# Distinct pieces a process remembers before it forgets the rare ones.
-MAX_PIECES = 250_000
+# Distinct pieces a process remembers before it forgets the rare ones, unless told otherwise.
+MAX_PIECES = 500_000
 
 
 # How tokenizers that drop white space split normalised text into words.
@@ -55,9 +55,10 @@ class PieceIds(dict):
         self,
         encode: Callable[[list[bytes]], list[Sequence[int]]],
         begins: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        most: int = MAX_PIECES,
     ):
         super().__init__()
-        self.encode, self.begins = encode, begins
+        self.encode, self.begins, self.most = encode, begins, most
         self._reset()
 
     def _reset(self) -> None:
@@ -70,7 +71,7 @@ class PieceIds(dict):
     def _forget_rare(self) -> None:
         """Keep only pieces that were met again, if they are few enough to make room."""
         keep, lengths = self.again, np.diff(self.starts)
-        if 2 * np.count_nonzero(keep) > MAX_PIECES:
+        if 2 * np.count_nonzero(keep) > self.most:
             self._reset()
             return
         pieces = list(compress(self, keep))  # in the order of their rows
@@ -86,7 +87,7 @@ class PieceIds(dict):
         return row
 
     def _rows(self, pieces: list[bytes]) -> np.ndarray:
-        if len(self) > MAX_PIECES:
+        if len(self) > self.most:
             self._forget_rare()
         known = len(self)
         rows = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
@@ -134,7 +135,7 @@ class PieceIds(dict):
         return np.diff(np.concatenate([[0], np.cumsum(lengths)])[first])
 
 
-def blocks(texts: list[bytes], most: int = 1 << 20) -> Iterator[list[bytes]]:
+def blocks(texts: list[bytes], most: int = 1 << 22) -> Iterator[list[bytes]]:
     """Consecutive texts in lists of about ``most`` bytes, which bounds the memory per call."""
     block, size = [], 0
     for text in texts:
