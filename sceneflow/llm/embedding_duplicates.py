@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sceneflow.llm.components import connected_components
-from sceneflow.llm.text import saved
+from sceneflow.llm.text import join_per_key, saved
 from sceneflow.session import ship_package
 
 BLOCKS = 4
@@ -132,8 +132,10 @@ def near_vectors(
     keyed = saved(rows.withColumns({"row": F.monotonically_increasing_id(), **hashes}), "vectors")
     good = keyed.where("x is not null")
     classes = good.groupBy("h1", "h2").agg(F.min("row").alias("rep"), F.min("id").alias("first_id"), F.count("*").alias("n"))
+    classes = saved(classes, "vector-classes")
     # From here on, distinct vectors go by the number of their first row.
-    distinct = good.join(classes, ["h1", "h2"]).where("row = rep").select(F.col("row").alias("id"), "label", "x", "n")
+    first = good.join(classes.select(F.col("rep").alias("row"), "n"), "row")
+    distinct = first.select(F.col("row").alias("id"), "label", "x", "n")
     distinct = saved(distinct, "distinct-vectors")
     filters = distinct.select("id", "x").mapInArrow(_filters, "id bigint, dim int, filter int, best boolean")
     filters = saved(filters.join(distinct.select("id", "label"), "id"), "filters")
@@ -171,6 +173,5 @@ def near_vectors(
     names = found.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = found.join(names, "component")
     alone = keyed.where("x is null").select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
-    return (
-        good.select("id", "h1", "h2").join(found, ["h1", "h2"]).select("id", "n_links", "component_id").union(alone)
-    ).withColumnRenamed("id", id_col)
+    named = join_per_key(good.select("id", "h1", "h2"), found, ["h1", "h2"], classes)
+    return named.select("id", "n_links", "component_id").union(alone).withColumnRenamed("id", id_col)

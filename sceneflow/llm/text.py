@@ -12,6 +12,8 @@ from sceneflow.session import new_scratch
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Runs of digits, lower-case ASCII letters and anything outside ASCII.
 ALNUM_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# As many of the most frequent keys are joined without moving their rows.
+FREQUENT_KEYS = 1000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,3 +46,17 @@ def saved(df: DataFrame, what: str) -> DataFrame:
     path = new_scratch(df.sparkSession, what)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], sizes: DataFrame) -> DataFrame:
+    """Inner join of ``rows`` with ``per_key``, which holds one row for each key.
+
+    ``sizes`` (the keys and ``n``) tells how many rows each key has. Rows of the
+    FREQUENT_KEYS most frequent keys stay where they are and meet a broadcast table
+    of at most that many rows. Any other key holds a smaller share of all rows than
+    one in FREQUENT_KEYS, so its rows can be shuffled into one task.
+    """
+    most = sizes.where("n > 1").orderBy(F.desc("n"), *keys).limit(FREQUENT_KEYS)
+    frequent = F.broadcast(saved(most.select(*keys), "frequent-keys"))
+    in_place = rows.join(F.broadcast(per_key.join(frequent, keys, "left_semi")), keys)
+    return in_place.union(rows.join(frequent, keys, "left_anti").join(per_key, keys))

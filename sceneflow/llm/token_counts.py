@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sceneflow.llm.pieces import TextEncoder, blocks, drops_white_space, once_per_process
-from sceneflow.llm.text import saved
+from sceneflow.llm.text import join_per_key, saved
 from sceneflow.session import ship_package
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
@@ -70,7 +70,8 @@ def count_tokens(
         "digests",
     )
     cached = read_cache(spark, cache_path).where(F.col("tokenizer") == version)
-    misses = keyed.groupBy("digest").agg(F.min("id").alias("id")).join(cached, "digest", "left_anti")
+    contents = saved(keyed.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n")), "contents")
+    misses = contents.select("digest", "id").join(cached, "digest", "left_anti")
     shared = spark.sparkContext.broadcast(spec)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,4 +92,5 @@ def count_tokens(
 
     counts = read_cache(spark, cache_path).where(F.col("tokenizer") == version)
     counts = counts.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
-    return keyed.join(counts, "digest").select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
+    counted = join_per_key(keyed, counts, ["digest"], contents)
+    return counted.select(F.col("id").alias(id_col), "n_bytes", "n_tokens")

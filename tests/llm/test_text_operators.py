@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sceneflow.llm import bpe_automaton, language_id, license_scan, token_files
+from sceneflow.llm import bpe_automaton, language_id, license_scan, text, token_files
 from sceneflow.llm.components import connected_components
 from sceneflow.llm.embedding_duplicates import near_vectors
 from sceneflow.llm.line_dedup import remove_repeated_lines
@@ -332,3 +332,13 @@ def test_vectors_that_share_an_id_are_counted_apart(spark):
     found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     got = sorted(((r.vec_id, r.n_links, r.component_id) for r in found), key=str)
     assert got == sorted([(5, 1, 3), (5, 2, 5), (3, 1, 3), (9, 2, 5), (None, 2, 5), (7, 0, 7)], key=str)
+
+
+def test_frequent_keys_join_like_all_others(spark, monkeypatch):
+    monkeypatch.setattr(text, "FREQUENT_KEYS", 2)
+    keys = ["a"] * 40 + ["b"] * 9 + ["c"] * 9 + ["d", "e", "e", None]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, key string")
+    per_key = spark.createDataFrame([(k, k.upper()) for k in "abcdx"], "key string, value string")
+    joined = text.join_per_key(rows, per_key, ["key"], rows.groupBy("key").agg(F.count("*").alias("n")))
+    expected = [(i, k.upper()) for i, k in enumerate(keys) if k and k in "abcd"]
+    assert sorted((r.id, r.value) for r in joined.collect()) == expected
