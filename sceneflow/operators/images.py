@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sceneflow.functions import extension
 from sceneflow.operators.pixels import transform_images
+from sceneflow.session import new_scratch
 from sceneflow.sources.files import png_color_type, with_path_columns
 
 LABELLED_SPLITS = ("train", "test")
@@ -94,6 +95,33 @@ def total_count(images: DataFrame) -> DataFrame:
     return images.groupBy("split").agg(F.count_if(F.col("valid")).alias("n"))
 
 
+def leaked_test_images(images: DataFrame) -> DataFrame:
+    """Test images whose pixels are also those of a training image.
+
+    A model has seen them, so they make its test accuracy look better than it is.
+    File names and formats do not matter, only size, channels and pixel bytes. For each
+    such image: the number of equal training images, the smallest id among them, and
+    whether all of them have its label. Images are decoded once, and only digests of
+    their pixels are written to the shared folder and compared.
+    """
+    spark = images.sparkSession
+    picture = ["height", "width", "n_channels", "pixels"]
+    path = new_scratch(spark, "pixel-digests")
+    kept = images.where(F.col("valid") & F.col("split").isin(*LABELLED_SPLITS))
+    kept.select("image_id", "split", "label_txt", *picture[:3], F.sha2("data", 256).alias("pixels")).write.parquet(path)
+    digests = spark.read.parquet(path)
+    seen = digests.where("split = 'train'").groupBy(*picture).agg(
+        F.count("*").alias("n_train"),
+        F.min("image_id").alias("train_id"),
+        F.min("label_txt").alias("first_label"),
+        F.max("label_txt").alias("last_label"),
+    )
+    same_label = (F.col("first_label") == F.col("label_txt")) & (F.col("last_label") == F.col("label_txt"))
+    return digests.where("split = 'test'").join(seen, picture).select(
+        "image_id", "label_txt", "n_train", "train_id", same_label.alias("same_label")
+    )
+
+
 def image_profile(files: DataFrame, images: DataFrame) -> DataFrame:
     """Per (split, label): count, size range and source channel layouts.
 

@@ -76,3 +76,28 @@ def test_features_follow_the_pixel_definition(spark, tmp_path):
             expected.extend(a[sy, sx] / 255.0)
     assert np.allclose(feats["a.png"], expected)
     assert len(files) == 10
+
+
+def test_leaked_images_have_the_pixels_of_a_training_image(spark):
+    a, b, c = b"\x01" * 12, b"\x02" * 12, b"\x03" * 12
+    rows = [
+        ("train/Sea/2.png", "train", "Sea", True, 2, 2, 3, a),
+        ("train/Sea/1.jpg", "train", "Sea", True, 2, 2, 3, a),
+        ("train/Sea/3.png", "train", "Sea", True, 2, 2, 3, b),
+        ("train/Street/4.png", "train", "Street", True, 2, 2, 3, b),
+        ("train/Sea/5.png", "train", "Sea", True, 4, 1, 3, c),
+        ("train/Sea/6.png", "train", "Sea", False, None, None, None, None),
+        ("test/Sea/7.png", "test", "Sea", True, 2, 2, 3, a),
+        ("test/Sea/8.png", "test", "Sea", True, 2, 2, 3, a),
+        ("test/Sea/9.png", "test", "Sea", True, 2, 2, 3, b),
+        ("test/Sea/shape.png", "test", "Sea", True, 2, 2, 3, c),  # same bytes, other shape
+        ("test/Sea/broken.png", "test", "Sea", False, None, None, None, None),
+        ("uploads/10.png", "uploads", None, True, 2, 2, 3, a),
+    ]
+    schema = "image_id string, split string, label_txt string, valid boolean, height int, width int, n_channels int, data binary"
+    got = I.leaked_test_images(spark.createDataFrame(rows, schema)).orderBy("image_id").collect()
+    assert [tuple(r) for r in got] == [
+        ("test/Sea/7.png", "Sea", 2, "train/Sea/1.jpg", True),
+        ("test/Sea/8.png", "Sea", 2, "train/Sea/1.jpg", True),
+        ("test/Sea/9.png", "Sea", 2, "train/Sea/3.png", False),
+    ]
