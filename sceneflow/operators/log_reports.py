@@ -103,7 +103,6 @@ def daily_model_counts(log: DataFrame) -> DataFrame:
     return log.groupBy("model_name", "day").agg(F.count("*").alias("n"))
 
 
-
 def confidence_drift(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per (model_name, day): rows, mean confidence and approximate quartiles.
 
