@@ -1,5 +1,8 @@
 """Preparation and training on images and feature rows built here."""
 
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -180,3 +183,18 @@ def test_retrained_models_must_beat_the_current_one(spark):
     assert second["retrained"].chosen == better and second["current"].chosen != better
     assert M.load_store(spark, store).count() == 2 + better
     assert {r.test_accuracy for r in H.read_training_runs(spark, runs).collect()} == {first["retrained"].test_accuracy, second["retrained"].test_accuracy}
+
+
+def test_scoring_memory_does_not_follow_the_size_of_arrow_batches():
+    size, n = 16, 4000
+    shapes = nn.shapes_for("cnn", size, None, 3)
+    weights = nn.flatten(nn.glorot_init(shapes, np.random.default_rng(3)))
+    x = np.random.default_rng(4).random((n, size * size * 3))
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * x.shape[1], pa.int32()), pa.array(x.reshape(-1)))
+    batch = pa.RecordBatch.from_arrays([pa.array(["train", "val"] * (n // 2)), pa.array([1] * n), lists], ["split", "label", "features"])
+    tracemalloc.start()
+    sums = next(TR._score_rows("cnn", size, shapes, SimpleNamespace(value=weights))(iter([batch]))).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {r["split"]: r["rows"] for r in sums} == {"train": n // 2, "val": n // 2}
+    assert peak < 200e6
