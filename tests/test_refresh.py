@@ -24,9 +24,9 @@ def put(root, name, content):
         f.write(content)
 
 
-@pytest.mark.parametrize("listed_paths", [D.MAX_LISTED_PATHS, 1])  # files opened by name, or the whole folder read
-def test_only_changed_images_are_prepared_again(spark, tmp_path, monkeypatch, listed_paths):
-    monkeypatch.setattr(D, "MAX_LISTED_PATHS", listed_paths)
+@pytest.mark.parametrize("picked_files", [D.MAX_PICKED_FILES, 1])  # changed files opened, or the whole folder read
+def test_only_changed_images_are_prepared_again(spark, tmp_path, monkeypatch, picked_files):
+    monkeypatch.setattr(D, "MAX_PICKED_FILES", picked_files)
     root, opened = str(tmp_path), []
     for i in range(3):
         put(root, f"train/Sea/{i}.png", png(10 + i))
@@ -67,3 +67,16 @@ def test_only_changed_images_are_prepared_again(spark, tmp_path, monkeypatch, li
     assert {n: tuple(r)[:5] for n, r in again.items()} == {n: tuple(r)[:5] for n, r in rows.items()}
     with pytest.raises(ValueError, match="was prepared with"):
         refresh(second, alpha="drop")
+
+
+def test_many_changed_files_are_not_looked_up_one_by_one(spark, tmp_path):
+    root = str(tmp_path)
+    for i in range(80):
+        put(root, f"train/Sea/{i}.png", png(i))
+    changed = spark.createDataFrame([(f"file:{root}/train/Sea/{i}.png",) for i in range(40)], "path string")
+    images = D.read_changed_images(spark, root, changed)
+    found = images.select("path", "data").collect()
+    assert sorted(r.data[0] for r in found) == list(range(40))
+    # One given file after the other would be a root of its own in the scan, each with a task to list it.
+    scan = images._jdf.queryExecution().analyzed().collectLeaves().apply(0)
+    assert scan.relation().location().rootPaths().size() == 1
