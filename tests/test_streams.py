@@ -12,6 +12,7 @@ from sceneflow.session import new_scratch
 from sceneflow.sources import model_store as M
 from sceneflow.sources import prediction_log as P
 from sceneflow.streaming import jobs as ST
+from tests.test_refresh import png, put
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +77,18 @@ def test_early_stopping_follows_resumed_runs(spark):
             history = H.training_history(spark.createDataFrame(logged, ST.EPOCH_SCHEMA))
             expected = sorted(tuple(r) for r in H.early_stopping(history).collect())
             assert sorted(tuple(r) for r in ST.read_early_stopping(spark, results).collect()) == expected
+
+
+def test_small_images_share_a_batch(spark, store, tmp_path, monkeypatch):
+    folder, results, log, checkpoint = str(tmp_path), *(new_scratch(spark, n) for n in ("out", "log", "ckpt"))
+
+    def serve(names):
+        for name in names:
+            put(folder, f"uploads/2024-05-01/{name}.png", png(90))
+        ST.serve_upload_stream(spark, folder, store, results, log, checkpoint)
+        return spark.read.parquet(results).select("batch_id").distinct().count()
+
+    assert serve(range(12)) == 1
+    monkeypatch.setattr(ST, "MAX_IMAGE_BYTES", 2 * len(png(90)))
+    assert serve(range(12, 16)) == 3
+    assert ST.read_uploads(spark, results).count() == P.load_log(spark, log).count() == 16
