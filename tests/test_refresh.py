@@ -69,11 +69,14 @@ def test_only_changed_images_are_prepared_again(spark, tmp_path, monkeypatch, pi
         refresh(second, alpha="drop")
 
 
-def test_many_changed_files_are_not_looked_up_one_by_one(spark, tmp_path):
+@pytest.mark.parametrize("picked_files", [D.MAX_PICKED_FILES, 1])
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_many_changed_files_are_found_in_one_listing(spark, tmp_path, monkeypatch, picked_files, scheme):
+    monkeypatch.setattr(D, "MAX_PICKED_FILES", picked_files)
     root = str(tmp_path)
     for i in range(80):
         put(root, f"train/Sea/{i}.png", png(i))
-    changed = spark.createDataFrame([(f"file:{root}/train/Sea/{i}.png",) for i in range(40)], "path string")
+    changed = spark.createDataFrame([(f"{scheme}{root}/train/Sea/{i}.png",) for i in range(40)], "path string")
     images = D.read_changed_images(spark, root, changed)
     found = images.select("path", "data").collect()
     assert sorted(r.data[0] for r in found) == list(range(40))
