@@ -6,9 +6,10 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from sceneflow.operators import history as H
-from sceneflow.session import new_scratch
+from sceneflow.session import LISTING_KEY, few_listing_tasks, new_scratch
 from sceneflow.sources import model_store as M
 from sceneflow.sources import prediction_log as P
 from sceneflow.streaming import jobs as ST
@@ -92,3 +93,42 @@ def test_small_images_share_a_batch(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(ST, "MAX_IMAGE_BYTES", 2 * len(png(90)))
     assert serve(range(12, 16)) == 3
     assert ST.read_uploads(spark, results).count() == P.load_log(spark, log).count() == 16
+
+
+def test_labels_are_worked_out_once_for_all_batches(spark, tmp_path, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def label(_):
+        calls.add(1)
+        return 3.0
+
+    labels = spark.createDataFrame([("Sea",)], "label_txt string").select("label_txt", label("label_txt").alias("label"))
+    for name in range(3):
+        put(str(tmp_path), f"train/Sea/{name}.png", png(90))
+    monkeypatch.setattr(ST, "MAX_IMAGE_BYTES", len(png(90)))
+    target = new_scratch(spark, "prepared")
+    ST.prepare_image_stream(spark, str(tmp_path), labels, target, new_scratch(spark, "ckpt"), size=2)
+    assert spark.read.parquet(target).select("batch_id").distinct().count() == 3
+    assert [r.label for r in ST.read_prepared_stream(spark, target).collect()] == [3.0] * 3
+    assert calls.value == 1
+
+
+def test_the_files_of_a_batch_are_looked_up_in_few_tasks(spark, tmp_path):
+    for name in range(200):
+        put(str(tmp_path), f"uploads/2024-05-01/{name}.png", png(90))
+    paths = [str(p) for p in tmp_path.rglob("*.png")]
+    before = spark.conf.get(LISTING_KEY)
+
+    def listing_tasks():
+        spark.sparkContext.setJobGroup(group := new_scratch(spark, "listing"), "")
+        spark.read.format("binaryFile").load(paths)
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+        return max(tracker.getStageInfo(s).numTasks for s in stages)
+
+    with few_listing_tasks(spark):
+        with few_listing_tasks(spark):
+            assert listing_tasks() <= 64
+        assert listing_tasks() <= 64
+    assert spark.conf.get(LISTING_KEY) == before
