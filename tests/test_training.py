@@ -198,3 +198,11 @@ def test_scoring_memory_does_not_follow_the_size_of_arrow_batches():
     tracemalloc.stop()
     assert {r["split"]: r["rows"] for r in sums} == {"train": n // 2, "val": n // 2}
     assert peak < 200e6
+
+
+def test_large_tables_are_dealt_to_more_shards(spark, monkeypatch):
+    rows = _noise(spark, n=60)  # 45 of them are train rows
+    assert TR.deal(rows, 2).rdd.getNumPartitions() == 2
+    monkeypatch.setattr(TR, "ROWS_PER_SHARD", 9)
+    assert TR.deal(rows, 2).rdd.getNumPartitions() == 5
+    assert TR.deal(rows, 7).rdd.getNumPartitions() == 7
