@@ -1,6 +1,11 @@
 """Pixel kernels against direct per-pixel definitions."""
 
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import types as T
 
 from sceneflow.operators import pixels as PX
 
@@ -73,3 +78,21 @@ def test_bicubic_equals_weighing_every_pixel():
 def test_weighted_sum_is_exact():
     flat = np.array([255] * 1000, dtype=np.uint8)
     assert PX.weighted_sum(flat) == 255 * 1000 * 1001 // 2
+
+
+def test_memory_does_not_follow_the_size_of_arrow_batches(monkeypatch):
+    """The pixel stage on one batch of 3,000 images, without Spark."""
+    n, data = 3000, _img(64, 64, 3).tobytes()
+    columns = {"image_id": [str(i) for i in range(n)], "height": [64] * n, "width": [64] * n, "n_channels": [3] * n, "data": [data] * n}
+    kinds = {"image_id": T.StringType(), "height": T.IntegerType(), "width": T.IntegerType(), "n_channels": T.IntegerType(), "data": T.BinaryType()}
+    schema = {name: T.StructField(name, kind) for name, kind in kinds.items()}
+    frame = SimpleNamespace(schema=schema, sparkSession=None, mapInArrow=lambda run, _: run)
+    frame.where = frame.select = lambda *_: frame
+    monkeypatch.setattr(PX, "ship_package", lambda _: None)
+    run = PX.transform_images(frame, "features", ["image_id"], size=150)
+    batch = pa.RecordBatch.from_pydict(columns)
+    tracemalloc.start()
+    rows = sum(out.num_rows for out in run(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == n and peak < 40e6
