@@ -109,3 +109,11 @@ def test_requests_are_replayed_by_every_model_of_their_length(spark):
         assert found.keys() == expected.keys()
         for key, pairs in expected.items():
             assert found[key][0] == len(pairs) and np.allclose(found[key][1:], np.mean(pairs, axis=0))
+
+
+def test_scored_requests_can_keep_their_features(spark):
+    at = dt.datetime(2024, 5, 1)
+    store = M.model_row(spark, "m", "mlp", 2, [12, 1], ["A"], [0.5] * 13, {}, at)
+    requests = spark.createDataFrame([([0.25] * 12, "m"), ([1.0], "m")], "features array<double>, model_name string")
+    kept = S.score_requests(spark, requests, store, keep=["features"]).collect()
+    assert sorted((r.status, r.features) for r in kept) == [(200, [0.25] * 12), (422, [1.0])]
