@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sceneflow.functions import utc_timestamp
 from sceneflow.plans.evaluation import PREPARED, labelled_logits
 from sceneflow.plans.serving import latest_reviews
-from sceneflow.session import new_scratch
+from sceneflow.session import broadcast_if_small, new_scratch
 from sceneflow.sources.model_store import current_models
 from sceneflow.sources.shared_files import exists
 
@@ -107,9 +107,12 @@ def calibrate(
     """
     models = current_models(store).where("loaded").select("model_name", "saved_at")
     truths = latest_reviews(reviews).where("label_txt IS NOT NULL")
-    uploads = images.where("split = 'uploads'").drop("label_txt").join(truths, "image_id")
-    columns = ["image_id", "split", "label_txt", "valid", "height", "width", "n_channels", "data"]
-    judged = images.where("split = 'test'").select(columns).unionByName(uploads.select(columns))
+    # One pass over the images, as each one would decode all of them.
+    columns = ["image_id", "split", "valid", "height", "width", "n_channels", "data"]
+    reviewed = truths.select("image_id", F.col("label_txt").alias("reviewed"))
+    label = F.when(F.col("split") == "test", F.col("label_txt")).otherwise(F.col("reviewed")).alias("label_txt")
+    judged = images.where("split IN ('test', 'uploads')").join(broadcast_if_small(reviewed), "image_id", "left")
+    judged = judged.select(*columns, label).where("split = 'test' OR label_txt IS NOT NULL")
     path = new_scratch(spark, "scored-images")
     rows = labelled_logits(spark, judged, store, models.select("model_name"), [PREPARED])
     rows.select("model_name", "split", F.get("logits", F.lit(0)).alias("logits"), "truth").write.parquet(path)

@@ -64,3 +64,20 @@ def test_calibration_is_checked_on_uploads_and_serves_requests(spark):
     assert served.confidence == pytest.approx(nn.softmax_rows(logits[:1] / m.temperature).max())
     newer = store.unionByName(M.model_row(spark, "m", "mlp", 2, [12, 2], labels, weights, {}, at + dt.timedelta(1)))
     assert [r.model_name for r in C.read_temperatures(spark, path, newer).collect()] == ["no images"]
+
+
+def test_calibration_decodes_the_images_once(spark):
+    at, read = dt.datetime(2024, 5, 1), spark.sparkContext.accumulator(0)
+    store = M.model_row(spark, "m", "mlp", 2, [12, 2], ["Sea", "Forest"], [0.1] * 26, {}, at)
+    rows = [(f"{split}/{i}", split, "Sea", True, 2, 2, 3, bytes(12)) for split in ("test", "uploads") for i in range(5)]
+    kinds = "image_id string, split string, label_txt string, valid boolean, height int, width int, n_channels int, data binary"
+
+    def decode(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    images = spark.createDataFrame(rows, kinds).mapInPandas(decode, kinds)
+    reviews = spark.createDataFrame([(1, "uploads/1", "Sea", at)], "review_id int, path string, label_txt string, reviewed_at timestamp_ntz")
+    report = C.calibrate(spark, images, reviews, store, new_scratch(spark, "temperatures")).first()
+    assert (report.n_rows, report.n_reviewed, read.value) == (5, 1, 10)
