@@ -54,6 +54,21 @@ def test_prepared_tables_hold_features_labels_and_counts(spark):
         D.prepare_and_write(_images(spark), new_scratch(spark, "prepared"), size=2)
 
 
+def test_images_are_decoded_once(spark):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def decode(valid):
+        decoded.add(1)
+        return valid
+
+    images = _images(spark)
+    images = images.withColumn("valid", F.udf(decode, "boolean").asNondeterministic()("valid"))
+    D.prepare_and_write(images, new_scratch(spark, "prepared"), size=2, on_unseen="null")
+    assert decoded.value == 27
+    TR.training_table(images, new_scratch(spark, "training-rows"), 2, [E.PREPARED, E.SERVED], with_test=True)
+    assert decoded.value == 2 * 27
+
+
 def test_files_that_are_no_images_become_black_ones(spark):
     png, jpeg = b"\x89PNG\r\n\x1a\n", b"\xff\xd8"
     # Contents made up for this test; none of these files can be decoded.
