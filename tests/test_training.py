@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,17 @@ def test_images_are_decoded_once(spark):
     assert decoded.value == 2 * 27
 
 
+def test_feature_lists_are_written_without_a_group_for_each_value(spark, tmp_path):
+    key = "spark.sql.parquet.writeLegacyFormat"
+    before, target = spark.conf.get(key), str(tmp_path / "features")
+    rows = D.prepare(_images(spark), size=2, on_unseen="null")
+    D.write_features(rows, f"file:{target}")
+    assert spark.conf.get(key) == before
+    stored = pq.ParquetFile(next((tmp_path / "features" / "split=train").glob("*.parquet"))).schema
+    assert stored.column(stored.names.index("array")).path == "features.array"
+    assert sorted(map(tuple, D.read_features(spark, f"file:{target}").collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_files_that_are_no_images_become_black_ones(spark):
     png, jpeg = b"\x89PNG\r\n\x1a\n", b"\xff\xd8"
     # Contents made up for this test; none of these files can be decoded.
