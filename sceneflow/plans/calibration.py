@@ -24,6 +24,7 @@ from sceneflow.functions import utc_timestamp
 from sceneflow.plans.evaluation import PREPARED, labelled_logits
 from sceneflow.plans.serving import latest_reviews
 from sceneflow.session import broadcast_if_small, new_scratch
+from sceneflow.sources.files import decoding_images
 from sceneflow.sources.model_store import current_models
 from sceneflow.sources.shared_files import exists
 
@@ -115,7 +116,8 @@ def calibrate(
     judged = judged.select(*columns, label).where("split = 'test' OR label_txt IS NOT NULL")
     path = new_scratch(spark, "scored-images")
     rows = labelled_logits(spark, judged, store, models.select("model_name"), [PREPARED])
-    rows.select("model_name", "split", F.get("logits", F.lit(0)).alias("logits"), "truth").write.parquet(path)
+    with decoding_images(spark):
+        rows.select("model_name", "split", F.get("logits", F.lit(0)).alias("logits"), "truth").write.parquet(path)
     scored = spark.read.parquet(path)
     fitted = fit_temperatures(scored.where("split = 'test'"))
 

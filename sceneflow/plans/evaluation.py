@@ -17,6 +17,7 @@ from sceneflow.operators import metrics as MT
 from sceneflow.operators import scoring as S
 from sceneflow.operators.history import append_training_runs, read_training_runs
 from sceneflow.session import broadcast_if_small
+from sceneflow.sources.files import decoding_images
 from sceneflow.sources.model_store import current_models
 
 # (resample, alpha) of images as they are prepared for training, and as uploads are served.
@@ -84,7 +85,8 @@ def evaluate(
     """
     info = model_entry(store, model)
     k = int(info["k"])
-    scored_test_images(spark, images, store, model).write.mode("overwrite").parquet(f"{target}/scored")
+    with decoding_images(spark):
+        scored_test_images(spark, images, store, model).write.mode("overwrite").parquet(f"{target}/scored")
     scored = spark.read.parquet(f"{target}/scored")
     MT.confusion_matrix(spark, scored, k).write.mode("overwrite").parquet(f"{target}/confusion_matrix")
     MT.evaluation_row(scored, model).write.mode("overwrite").parquet(f"{target}/metrics")

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 
 from sceneflow.operators import images as I
+from sceneflow.plans import dataset as D
 from sceneflow.sources.files import list_files, read_images, scan_files, with_path_columns
 
 
@@ -101,3 +102,16 @@ def test_leaked_images_have_the_pixels_of_a_training_image(spark):
         ("test/Sea/8.png", "Sea", 2, "train/Sea/1.jpg", True),
         ("test/Sea/9.png", "Sea", 2, "train/Sea/3.png", False),
     ]
+
+
+def test_small_images_are_decoded_many_in_a_task(spark, tmp_path):
+    folder = tmp_path / "train" / "Sea"
+    folder.mkdir(parents=True)
+    shades = {f"{i:03d}": i % 256 for i in range(800)}
+    for name, shade in shades.items():
+        (folder / f"{name}.png").write_bytes(_png(np.full((2, 2, 1), shade, np.uint8)))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    written = D.image_pixels(with_path_columns(read_images(spark, str(tmp_path))), 1, [("nearest", "black")])
+    assert len(written.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+    assert {r["image_id"][-7:-4]: r["pixels"][0][0] for r in written.collect()} == shades
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
